@@ -33,7 +33,11 @@ MAX_INLINE_TERMS = 50_000
 #: Most distinct labels (weights or topics) compiled into the projection.
 MAX_INLINE_LABELS = 64
 
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    """An empty list of strings."""
+    return F.array().cast("array<string>")
 
 
 def tokens_col() -> Column:
@@ -47,7 +51,7 @@ def tokens_col() -> Column:
 def entities_col(description: str = "description") -> Column:
     """Distinct names in ``description``, sorted by code point; empty for null."""
     found = F.regexp_extract_all(F.col(description), F.lit(ENTITY_PATTERN), 0)
-    return F.coalesce(F.array_sort(F.array_distinct(found)), EMPTY)
+    return F.coalesce(F.array_sort(F.array_distinct(found)), _empty())
 
 
 def extract_entities(articles: DataFrame) -> DataFrame:
@@ -167,14 +171,14 @@ def assign_topics(articles: DataFrame, taxonomy: DataFrame, key: Sequence[str],
         scored = F.array(
             *[F.struct(_hits(tokens, terms).alias("hits"), F.lit(topic).alias("topic")) for topic, terms in sorted(groups.items())]
         ) if groups else F.array().cast("array<struct<hits:int,topic:string>>")
-        return articles.withColumn("topics", F.coalesce(_rank_topics(scored, k), EMPTY)).drop("_tokens")
+        return articles.withColumn("topics", F.coalesce(_rank_topics(scored, k), _empty())).drop("_tokens")
     exploded = articles.select(*key, F.explode(tokens).alias("term"))
     hits = exploded.join(tax, "term").groupBy(*key, "topic").agg(F.count(F.lit(1)).alias("hits"))
     w = Window.partitionBy(*key).orderBy(F.desc("hits"), F.asc("topic"))
     top = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     lists = top.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_r", "topic"))).alias("_t"))
     out = articles.join(lists, list(key), "left")
-    return out.withColumn("topics", F.coalesce(F.transform("_t", lambda s: s["topic"]), EMPTY)).drop("_t", "_tokens")
+    return out.withColumn("topics", F.coalesce(F.transform("_t", lambda s: s["topic"]), _empty())).drop("_t", "_tokens")
 
 
 # Keywords ---------------------------------------------------------------------------------
@@ -228,7 +232,7 @@ def extract_keywords(
         n_docs = doc_freq.select(F.max("corpus_docs")).scalar()
     lists = top_keywords(counts, freq, n_docs, key, k)
     out = articles.join(lists, list(key), "left")
-    return out.withColumn("keywords", F.coalesce(F.col("keywords"), EMPTY))
+    return out.withColumn("keywords", F.coalesce(F.col("keywords"), _empty()))
 
 
 # All together -----------------------------------------------------------------------------
@@ -249,7 +253,7 @@ def enrich(
     """
     on = flags.enabled
     out = articles
-    out = out.withColumn("entities", entities_col() if on and flags.entities else EMPTY)
+    out = out.withColumn("entities", entities_col() if on and flags.entities else _empty())
     if on and flags.sentiment:
         out = score_sentiment(out, lexicon, key).drop("score")
     else:
@@ -257,11 +261,11 @@ def enrich(
     if on and flags.topics:
         out = assign_topics(out, taxonomy, key, flags.topics_per_article)
     else:
-        out = out.withColumn("topics", EMPTY)
+        out = out.withColumn("topics", _empty())
     if on and flags.keywords:
         out = extract_keywords(out, key, flags.keywords_per_article, doc_freq)
     else:
-        out = out.withColumn("keywords", EMPTY)
+        out = out.withColumn("keywords", _empty())
     return out.withColumn("readability_score", readability_col() if on else F.lit(None).cast("double"))
 
 

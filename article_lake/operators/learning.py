@@ -1,7 +1,8 @@
 """Spark ML models over article words: category and language classifiers and theme clusters.
 
-Features are hashed term counts scaled by inverse document frequency, all computed by Spark ML
-stages, so training and scoring are distributed like any other job.
+Classifiers use hashed word presence (binary term features) with naive Bayes; clusters use
+normalised TF-IDF vectors with k-means. All are Spark ML stages, so training and scoring are
+distributed like any other job.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, UnivariateFeatureSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +27,25 @@ def with_words(articles: DataFrame, min_letters: int = 1) -> DataFrame:
     return articles.withColumn("words", words)
 
 
-def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1) -> PipelineModel:
-    """A multinomial naive Bayes model from ``words`` to ``label``.
+def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1, top_features: int = 300) -> PipelineModel:
+    """A naive Bayes model from the presence of words in ``words`` to ``label``.
 
-    ``prediction_label`` of the fitted model is the label text.
+    The ``top_features`` words most dependent on the label (chi-squared test) are kept; the
+    rest of the vocabulary mostly adds noise. Word presence beat counts and TF-IDF weights on
+    held-out articles. ``prediction_label`` of the fitted model is the label text.
     """
     indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip")
+    selector = (
+        UnivariateFeatureSelector(featuresCol="_words", outputCol="_features", labelCol="_label",
+                                  selectionMode="numTopFeatures")
+        .setFeatureType("categorical")
+        .setLabelType("categorical")
+        .setSelectionThreshold(top_features)
+    )
     stages = [
         indexer,
-        HashingTF(inputCol="words", outputCol="_tf", numFeatures=FEATURES),
-        IDF(inputCol="_tf", outputCol="_features"),
+        HashingTF(inputCol="words", outputCol="_words", numFeatures=FEATURES, binary=True),
+        selector,
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=smoothing),
     ]
     fitted = Pipeline(stages=stages).fit(rows)

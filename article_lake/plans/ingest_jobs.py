@@ -81,8 +81,12 @@ def replay_offsets(
     keys = ["partition", "offset"]
     labels = stored.where(in_ranges(ranges)).groupBy(*keys).agg(F.min(sinks.BATCH).alias(sinks.BATCH))
     dirs = [sinks.DAY, sinks.CATEGORY_DIR, sinks.BATCH]
-    touched = stored.where(in_ranges(ranges)).select(*dirs).distinct()
-    survivors = stored.join(touched, dirs, "left_semi").where(~in_ranges(ranges))
+    touched = stored.where(in_ranges(ranges)).select(*[F.col(d).alias(f"_t_{d}") for d in dirs]).distinct()
+    # Directory values match null-safely: a null day or category is a directory too.
+    same_dir = F.lit(True)
+    for d in dirs:
+        same_dir = same_dir & stored[d].eqNullSafe(touched[f"_t_{d}"])
+    survivors = stored.join(touched, same_dir, "left_semi").where(~in_ranges(ranges))
     survivors = survivors.checkpoint(eager=True)
     labelled = sinks.with_layout(replay).join(labels, keys, "left").withColumn(
         sinks.BATCH, F.coalesce(F.col(sinks.BATCH), F.lit("replay"))
