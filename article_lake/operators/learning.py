@@ -12,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, UnivariateFeatureSelector
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    StringIndexer,
+    UnivariateFeatureSelector,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +38,11 @@ def with_words(articles: DataFrame, min_letters: int = 1) -> DataFrame:
 def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1, top_features: int = 300) -> PipelineModel:
     """A naive Bayes model from the presence of words in ``words`` to ``label``.
 
-    The ``top_features`` words most dependent on the label (chi-squared test) are kept; the
-    rest of the vocabulary mostly adds noise. Word presence beat counts and TF-IDF weights on
-    held-out articles. ``prediction_label`` of the fitted model is the label text.
+    The vocabulary is the words found in at least two training rows, capped at ``FEATURES``
+    words, so what the driver holds is bounded. The ``top_features`` words most dependent on
+    the label (chi-squared test) are kept; the rest mostly adds noise. Word presence beat
+    counts and TF-IDF weights on held-out articles. ``prediction_label`` of the fitted model
+    is the label text.
     """
     indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip")
     selector = (
@@ -44,7 +54,7 @@ def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1, top_fe
     )
     stages = [
         indexer,
-        HashingTF(inputCol="words", outputCol="_words", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="words", outputCol="_words", minDF=2.0, vocabSize=FEATURES, binary=True),
         selector,
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=smoothing),
     ]
