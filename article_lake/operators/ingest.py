@@ -22,7 +22,7 @@ _RAW_TIMES = T.StructType(
 )
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_kv(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Key and value as UTF-8 text, with the message columns in ``keep``; other columns dropped."""
     return messages.select(
         *keep,
@@ -31,20 +31,39 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     )
 
 
-def parse_payload(decoded: DataFrame, schema: T.StructType = PAYLOAD) -> DataFrame:
-    """Parse ``value`` against ``schema`` and expand it next to the other columns.
+#: The payload's column while parsed and not yet expanded.
+PAYLOAD_COLUMN = "_payload"
+
+
+def parse_json(decoded: DataFrame, schema: T.StructType = PAYLOAD, corrupt_column: str | None = None) -> DataFrame:
+    """Parse ``value`` against ``schema`` into the struct column ``_payload``; ``value`` is dropped.
 
     Permissive: a bad time nulls only that field; a malformed, empty or non-object value gives
-    all fields null. Names match case-sensitively and extra fields are ignored.
+    all fields null. Names match case-sensitively and extra fields are ignored. With
+    ``corrupt_column``, the text of a value that did not parse cleanly is kept in that field.
     """
     others = [c for c in decoded.columns if c != "value"]
-    parsed = decoded.select(*others, F.from_json("value", schema, JSON_OPTIONS).alias("_payload"))
-    return parsed.select(*others, *[F.col("_payload")[f.name].alias(f.name) for f in schema.fields])
+    options = dict(JSON_OPTIONS)
+    if corrupt_column:
+        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
+        options["columnNameOfCorruptRecord"] = corrupt_column
+    return decoded.select(*others, F.from_json("value", schema, options).alias(PAYLOAD_COLUMN))
+
+
+def flatten_payload(parsed: DataFrame) -> DataFrame:
+    """Expand ``_payload`` next to the other columns."""
+    others = [c for c in parsed.columns if c != PAYLOAD_COLUMN]
+    return parsed.select(*others, f"{PAYLOAD_COLUMN}.*")
+
+
+def parse_payload(decoded: DataFrame, schema: T.StructType = PAYLOAD, corrupt_column: str | None = None) -> DataFrame:
+    """Parse ``value`` and expand the payload fields next to the other columns."""
+    return flatten_payload(parse_json(decoded, schema, corrupt_column))
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Messages as articles: the columns in ``keep``, ``key`` and the ten payload fields."""
-    return parse_payload(decode_messages(messages, keep))
+    return parse_payload(decode_kv(messages, keep))
 
 
 def stamp_processing_time(articles: DataFrame, as_of: dt.datetime | Column, overwrite: bool = True) -> DataFrame:

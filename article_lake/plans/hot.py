@@ -13,6 +13,7 @@ from article_lake.operators import ingest, lifecycle, serving
 from article_lake.plans import REPORT_DATE
 from article_lake.schemas import HOT_LOG
 from article_lake.session import run_folder, use_utc
+from article_lake.sources import sinks
 from article_lake.sources.tables import read_table
 
 LOG = "hot_articles"
@@ -116,5 +117,5 @@ def insert_articles_new_ids(spark: SparkSession, tables: str, out: str | None =
     The rows are written once and read back, so every later use sees the same ids.
     """
     out = out or run_folder(spark, "insert_new_ids")
-    ingest.with_new_ids(ingest.conform_legacy(legacy(spark, tables))).write.mode("append").parquet(out)
+    sinks.insert_articles(ingest.conform_legacy(legacy(spark, tables)), out)
     return spark.read.parquet(out)

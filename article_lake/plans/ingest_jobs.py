@@ -88,7 +88,7 @@ def replay_offsets(
         same_dir = same_dir & stored[d].eqNullSafe(touched[f"_t_{d}"])
     survivors = stored.join(touched, same_dir, "left_semi").where(~in_ranges(ranges))
     survivors = survivors.checkpoint(eager=True)
-    labelled = sinks.with_layout(replay).join(labels, keys, "left").withColumn(
+    labelled = sinks.partitioned_layout(replay).join(labels, keys, "left").withColumn(
         sinks.BATCH, F.coalesce(F.col(sinks.BATCH), F.lit("replay"))
     )
     rows = labelled.unionByName(survivors.select(*labelled.columns))

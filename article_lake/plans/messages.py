@@ -67,7 +67,7 @@ def validate_articles(spark: SparkSession, tables: str, require_uuid: bool = Tru
 def quarantine_corrupt_messages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Messages that cannot be archived cleanly, written to their own folder and read back."""
     out = out or run_folder(spark, "quarantine")
-    decoded = ingest.decode_messages(messages(spark, tables))
+    decoded = ingest.decode_kv(messages(spark, tables))
     ingest.quarantine_reasons(decoded).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "key", "reason", "value")
 
@@ -281,3 +281,22 @@ def approx_distinct_authors_by_source(spark: SparkSession, tables: str, rsd: flo
     return parsed(spark, tables).groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("author", rsd).alias("approx_authors")
     )
+
+
+def category_share_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source and normalised category, messages and their share of the source's messages,
+    to spot sources that file their articles under the wrong sections."""
+    rows = parsed(spark, tables).withColumn("category_norm", normalize_category_col("category"))
+    counts = rows.groupBy("key", "category_norm").agg(F.count(F.lit(1)).alias("messages"))
+    # After the aggregation a source has at most nine rows, so this window is small.
+    total = F.sum("messages").over(Window.partitionBy("key"))
+    return counts.withColumn("share", (F.col("messages") / total).cast("double"))
+
+
+def rejection_trend_daily(spark: SparkSession, tables: str, require_uuid: bool = True) -> DataFrame:
+    """Rejected messages per UTC arrival day and failing check, to see when a producer began
+    sending bad rows."""
+    rows = parsed(spark, tables, ("partition", "offset", "timestamp"))
+    checked = ingest.validate_articles(rows, require_uuid).where(F.size("errors") > 0)
+    exploded = checked.select(F.to_date("timestamp").alias("day"), F.explode("errors").alias("field"))
+    return exploded.groupBy("day", "field").agg(F.count(F.lit(1)).alias("rejected"))

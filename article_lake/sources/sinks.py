@@ -22,8 +22,8 @@ class MissingTable(RuntimeError):
     """The target table does not exist."""
 
 
-def with_layout(articles: DataFrame) -> DataFrame:
-    """Add the day and category directory columns."""
+def partitioned_layout(articles: DataFrame) -> DataFrame:
+    """Add the directory columns that place a row by publication day and category."""
     return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, F.col("category"))
 
 
@@ -31,7 +31,7 @@ def create_archive(spark: SparkSession, path: str, schema: T.StructType) -> None
     """Create an empty archive table at ``path`` if there is none."""
     if not path_exists(spark, path):
         empty = spark.createDataFrame([], schema)
-        with_layout(empty).withColumn(BATCH, F.lit("init")).write.partitionBy(DAY, CATEGORY_DIR, BATCH).parquet(path)
+        partitioned_layout(empty).withColumn(BATCH, F.lit("init")).write.partitionBy(DAY, CATEGORY_DIR, BATCH).parquet(path)
 
 
 def require_table(spark: SparkSession, path: str) -> None:
@@ -47,7 +47,7 @@ def archive_append(articles: DataFrame, path: str, batch: str, rows_per_file: in
     rows. Rows are rebalanced by their directory, splitting a hot day or category over several
     tasks rather than funnelling it into one.
     """
-    laid_out = with_layout(articles).withColumn(BATCH, F.lit(batch))
+    laid_out = partitioned_layout(articles).withColumn(BATCH, F.lit(batch))
     writer = (
         laid_out.hint("rebalance", DAY, CATEGORY_DIR)
         .write.mode("overwrite")
@@ -78,7 +78,7 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
     directory of ``n`` rows gets exactly ``ceil(n / rows_per_file)`` files, and no task holds
     more than one file's worth of a directory.
     """
-    laid_out = with_layout(articles)
+    laid_out = partitioned_layout(articles)
     order = [F.col(c).asc_nulls_first() for c in articles.columns]
     indexed = dense_index(laid_out, order, group=(DAY, CATEGORY_DIR), name="_index")
     indexed = indexed.withColumn("_file", F.floor(F.col("_index") / rows_per_file))
@@ -122,3 +122,37 @@ def export_files(rows: DataFrame, path: str, fmt: str = "parquet", compression:
             raise
     rows.write.format("parquet").mode("overwrite").option("compression", compression).save(path)
     return "parquet"
+
+
+def hot_upsert(rows: DataFrame, path: str, batch: str) -> None:
+    """Write hot rows to the hot table's log under their batch label.
+
+    The log is append-only and read through :func:`hot_scan`, which keeps the newest row per
+    id, so a write to an existing id replaces it. Rows with a null id never enter. A repeated
+    batch replaces its own rows.
+    """
+    append_batch(rows.where(F.col("id").isNotNull()), path, batch)
+
+
+def hot_scan(spark: SparkSession, path: str, order: list | None = None) -> DataFrame:
+    """The hot table as it stands: per id, the newest row of the log.
+
+    Newest is the latest arrival (broker time, then partition, then offset) unless ``order``
+    says otherwise.
+    """
+    from article_lake.operators.lifecycle import latest_by_key
+
+    rows = spark.read.parquet(path).drop("batch")
+    order = order or [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    return latest_by_key(rows, "id", order)
+
+
+def insert_articles(articles: DataFrame, path: str) -> None:
+    """Insert articles into a table under newly generated version-4 UUIDs, in one bulk job.
+
+    Repeated articles stay separate rows. The ids are random, so the rows are written once
+    and every later use reads them back.
+    """
+    from article_lake.operators.ingest import with_new_ids
+
+    with_new_ids(articles).write.mode("append").parquet(path)

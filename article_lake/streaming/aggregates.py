@@ -152,7 +152,7 @@ def start_rejected(
 
     The file sink commits each batch once, so a restart neither loses nor repeats rows.
     """
-    decoded = ingest.decode_messages(read_stream(spark, source))
+    decoded = ingest.decode_kv(read_stream(spark, source))
     parsed = ingest.parse_payload(decoded.withColumn("_value", F.col("value")))
     checked = ingest.validate_articles(parsed, require_uuid).where(~F.col("valid"))
     rows = checked.select("partition", "offset", "key", "errors", F.col("_value").alias("value"))

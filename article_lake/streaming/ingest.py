@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from article_lake.functions import parse_tags_col
 from article_lake.operators import ingest, lifecycle, metrics
 from article_lake.policy import UTC, Retention, utc
 from article_lake.schemas import INGESTED
@@ -70,7 +71,7 @@ def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if skip_empty_batch(batch):
             log.info("batch %s is empty; nothing written", batch_id)
             return
         started = time.perf_counter()
@@ -92,10 +93,8 @@ def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
             hot = lifecycle.is_hot(as_of, policy.retention.hot_days)
             entry = (F.size(ingest.validation_errors(require_uuid=True)) == 0) & hot
             if sinks_.hot:
-                hot_rows = rows.where(entry).withColumn("id", F.lower("id")).withColumn(
-                    "tags", ingest_tags()
-                )
-                sinks.append_batch(hot_rows.select(*HOT_LOG_COLUMNS), sinks_.hot, tag)
+                hot_rows = rows.where(entry).withColumn("id", F.lower("id")).withColumn("tags", parse_tags_col("tags"))
+                sinks.hot_upsert(hot_rows.select(*HOT_LOG_COLUMNS), sinks_.hot, tag)
             counts = metrics.batch_counts(archived, entry if sinks_.hot else hot).first()
             log.info("batch %s: %s rows, %s hot", batch_id, counts["total"], counts["hot"])
             if sinks_.metrics:
@@ -109,10 +108,9 @@ def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
     return process
 
 
-def ingest_tags():
-    from article_lake.functions import parse_tags_col
-
-    return parse_tags_col("tags")
+def skip_empty_batch(batch: DataFrame) -> bool:
+    """True for an empty batch, which writes nothing, so the last snapshot survives."""
+    return batch.isEmpty()
 
 
 def start_ingest(
@@ -157,6 +155,4 @@ def await_stream(query: StreamingQuery) -> None:
 
 def read_hot_table(spark: SparkSession, path: str) -> DataFrame:
     """The hot table as it stands: per id, the row of the newest arrival."""
-    log_rows = spark.read.parquet(path)
-    order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
-    return lifecycle.latest_by_key(log_rows, "id", order)
+    return sinks.hot_scan(spark, path)

@@ -140,7 +140,7 @@ def test_quarantine_reasons(spark, scratch):
               '{"processing_timestamp":"Tue, 30 Jan 2024 10:00:00 GMT"}', "{'id':'q'}"]
     rows = [(i, 0, b"k", v.encode() if v is not None else None) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "partition int, offset bigint, key binary, value binary")
-    got = {r["partition"]: r["reason"] for r in ingest.quarantine_reasons(ingest.decode_messages(df)).collect()}
+    got = {r["partition"]: r["reason"] for r in ingest.quarantine_reasons(ingest.decode_kv(df)).collect()}
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "malformed", 5: "malformed", 6: "bad_time", 7: "bad_time"}
 
 

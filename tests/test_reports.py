@@ -165,3 +165,22 @@ def test_sketch_bounds_for_authors(spark, tables, rows):
     for r in plans.approx_distinct_authors_by_source(spark, tables).collect():
         n = len(exact[r["key"]])
         assert abs(r["approx_authors"] - n) <= 0.05 * n
+
+
+def test_category_share_by_source(spark, tables, rows):
+    counts = Counter((r["key"], norm_cat(r["category"])) for r in rows)
+    totals = Counter(r["key"] for r in rows)
+    got = {(r["key"], r["category_norm"]): (r["messages"], r["share"])
+           for r in plans.category_share_by_source(spark, tables).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and abs(got[k][1] - n / totals[k[0]]) < 1e-12
+
+
+def test_rejection_trend_daily(spark, tables, rows):
+    want = Counter()
+    for r in rows:
+        for e in errors(r):
+            want[(r["day"], e)] += 1
+    got = {(r["day"], r["field"]): r["rejected"] for r in plans.rejection_trend_daily(spark, tables).collect()}
+    assert got == dict(want)

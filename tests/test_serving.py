@@ -49,7 +49,7 @@ def test_encode_then_parse_round_trips(spark, tables):
     encoded = hot.encode_json(spark, tables)
     msgs = encoded.select(F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
                           F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "id")
-    parsed = ingest.parse_payload(ingest.decode_messages(msgs, keep=("id",)).withColumnRenamed("id", "_id"))
+    parsed = ingest.parse_payload(ingest.decode_kv(msgs, keep=("id",)).withColumnRenamed("id", "_id"))
     cur = hot.current(spark, tables)
     joined = parsed.join(cur.select(F.col("id").alias("_id"), F.col("title").alias("t0"), F.col("published").alias("p0"),
                                     F.to_json("tags").alias("g0"), F.col("description").alias("d0")), "_id")
