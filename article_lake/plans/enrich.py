@@ -89,23 +89,19 @@ def entity_mentions_daily(spark: SparkSession, tables: str, n: int = 10) -> Data
     return top_n(counts, ["day"], [F.desc("articles"), F.asc("entity")], n).select("day", "entity", "articles", "rank")
 
 
-def entity_pairs(entities: str = "entities") -> F.Column:
-    """Every unordered pair ``(a, b)`` with ``a < b`` of a sorted, distinct list of names."""
-    e = F.col(entities)
-    idx = F.sequence(F.lit(1), F.size(e))
-    pairs = F.transform(
-        idx,
-        lambda i: F.transform(
-            F.slice(e, i + 1, F.greatest(F.size(e) - i, F.lit(0))),
-            lambda b: F.struct(F.element_at(e, i).alias("entity_a"), b.alias("entity_b")),
-        ),
-    )
-    return F.when(F.size(e) >= 2, F.flatten(pairs)).otherwise(F.array().cast("array<struct<entity_a:string,entity_b:string>>"))
-
-
 def entity_cooccurrence(spark: SparkSession, tables: str, min_articles: int = 2) -> DataFrame:
-    """Pairs of names that appear together in at least ``min_articles`` current articles."""
+    """Pairs of names that appear together in at least ``min_articles`` current articles.
+
+    A name found in fewer than ``min_articles`` articles cannot be part of such a pair, so
+    those names are dropped before pairs are formed (exact pruning, as in frequent-itemset
+    mining). Pairs then come from a self-join of the remaining names on the article.
+    """
     rows = enrichment.extract_entities(current(spark, tables))
-    pairs = rows.select(F.explode(entity_pairs()).alias("p")).select("p.entity_a", "p.entity_b")
+    mentions = rows.select("write_seq", F.explode("entities").alias("entity"))
+    frequent = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_articles)
+    kept = mentions.join(frequent.select("entity"), "entity", "left_semi")
+    a = kept.select("write_seq", F.col("entity").alias("entity_a"))
+    b = kept.select("write_seq", F.col("entity").alias("entity_b"))
+    pairs = a.join(b, "write_seq").where(F.col("entity_a") < F.col("entity_b"))
     counts = pairs.groupBy("entity_a", "entity_b").agg(F.count(F.lit(1)).alias("articles"))
     return counts.where(F.col("articles") >= min_articles)
