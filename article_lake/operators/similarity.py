@@ -46,7 +46,8 @@ def minhash_bands(sets: DataFrame, bands: int = 20, rows_per_band: int = 5) -> D
 
 def near_duplicates(articles: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Pairs ``id_a < id_b`` whose description shingle sets have Jaccard index >= ``threshold``."""
-    rows = shingle_sets(articles)
+    # Tokenising and shingling run once; the sets feed several branches below.
+    rows = shingle_sets(articles).checkpoint(eager=True)
     # Exact sets: one representative, the smallest id, per distinct sorted shingle list.
     sets = rows.groupBy("shingles").agg(F.min("id").alias("set_key"))
     members = rows.join(sets, "shingles").select("id", "set_key")
