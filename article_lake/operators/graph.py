@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from article_lake.session import checkpoint_root
+
 
 def star_edges(nodes: DataFrame, keys: Sequence[Column], node: str = "id") -> DataFrame:
     """Undirected edges ``(a, b)`` linking every member of an equal-key group to its smallest
@@ -30,6 +32,7 @@ def star_edges(nodes: DataFrame, keys: Sequence[Column], node: str = "id") -> Da
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, label)`` for every node of ``edges``: label is the smallest node of its component."""
+    checkpoint_root(edges.sparkSession)
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from article_lake.session import checkpoint_root
+
 #: ``monotonically_increasing_id`` keeps the task number in the bits above this one.
 _TASK_SHIFT = 33
 
@@ -37,6 +39,7 @@ def dense_index(
         F.monotonically_increasing_id().alias("_pos"),
     )
     if checkpoint:
+        checkpoint_root(rows.sparkSession)
         sorted_rows = sorted_rows.checkpoint(eager=True)
     local = F.col("_pos") - F.shiftleft(F.col("_task").cast("bigint"), _TASK_SHIFT)
     sorted_rows = sorted_rows.withColumn("_pos", local)

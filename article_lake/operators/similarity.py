@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from article_lake.session import checkpoint_root
+
 from article_lake.functions.text import letter_runs, shingles
 
 
@@ -47,6 +49,7 @@ def minhash_bands(sets: DataFrame, bands: int = 20, rows_per_band: int = 5) -> D
 def near_duplicates(articles: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Pairs ``id_a < id_b`` whose description shingle sets have Jaccard index >= ``threshold``."""
     # Tokenising and shingling run once; the sets feed several branches below.
+    checkpoint_root(articles.sparkSession)
     rows = shingle_sets(articles).checkpoint(eager=True)
     # Exact sets: one representative, the smallest id, per distinct sorted shingle list.
     sets = rows.groupBy("shingles").agg(F.min("id").alias("set_key"))

@@ -13,7 +13,7 @@ from article_lake.operators import ingest, lifecycle, metrics
 from article_lake.plans import REPORT_DATE
 from article_lake.plans.messages import messages
 from article_lake.schemas import INGESTED
-from article_lake.session import run_folder
+from article_lake.session import checkpoint_root, run_folder
 from article_lake.sources import sinks
 
 BACKFILL = "backfill"
@@ -87,6 +87,7 @@ def replay_offsets(
     for d in dirs:
         same_dir = same_dir & stored[d].eqNullSafe(touched[f"_t_{d}"])
     survivors = stored.join(touched, same_dir, "left_semi").where(~in_ranges(ranges))
+    checkpoint_root(spark)
     survivors = survivors.checkpoint(eager=True)
     labelled = sinks.partitioned_layout(replay).join(labels, keys, "left").withColumn(
         sinks.BATCH, F.coalesce(F.col(sinks.BATCH), F.lit("replay"))
