@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from article_lake.functions.category import normalize_category_col
 from article_lake.operators.ordering import dense_index
 from article_lake.sources.tables import path_exists
 
-#: Directory levels of the archive. The category level holds a copy of ``category``, so the
-#: column itself round-trips exactly (an empty or numeric-looking value stays as it was).
+#: Directory levels of the archive. The category level holds the normalised category, so the
+#: number of directories per day is bounded by the vocabulary whatever text producers send,
+#: and a section filter prunes. The raw ``category`` column stays in the files unchanged.
 DAY, CATEGORY_DIR, BATCH = "published_day", "category_dir", "ingest_batch"
 
 
@@ -23,8 +25,8 @@ class MissingTable(RuntimeError):
 
 
 def partitioned_layout(articles: DataFrame) -> DataFrame:
-    """Add the directory columns that place a row by publication day and category."""
-    return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, F.col("category"))
+    """Add the directory columns that place a row by publication day and normalised category."""
+    return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, normalize_category_col("category"))
 
 
 def create_archive(spark: SparkSession, path: str, schema: T.StructType) -> None:
