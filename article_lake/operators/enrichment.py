@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from article_lake.functions.text import article_tokens, letter_runs, trim_ws
+from article_lake.functions.text import article_tokens, trim_ws
 from article_lake.policy import Enrichment
 
 #: A name: two to four capitalised words joined by single spaces. A capitalisation rule, not a
@@ -268,7 +268,3 @@ def enrich(
         out = out.withColumn("keywords", _empty())
     return out.withColumn("readability_score", readability_col() if on else F.lit(None).cast("double"))
 
-
-def letter_tokens(text: Column) -> Column:
-    """Letter runs of lower-cased ``text``."""
-    return letter_runs(F.lower(text))

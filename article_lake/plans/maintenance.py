@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from article_lake.functions import normalize_category_col, parse_tags_col
 from article_lake.operators import enrichment, ingest, lifecycle, serving

@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from article_lake.plans import REPORT_DATE
 from article_lake.plans.ingest_jobs import read_ingested
