@@ -146,7 +146,7 @@ def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str])
     else:
         exploded = rows.select(*key, F.explode(tokens).alias("term"))
         sums = exploded.join(lex, "term").groupBy(*key).agg(F.sum("weight").alias("_sum"))
-        out = rows.join(sums, list(key), "left")
+        out = rows.join(sums, list(key), "left").select(*rows.columns, "_sum")
         out = out.withColumn("score", F.when(F.size(tokens) > 0, F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint")))
     return out.withColumn("sentiment", _label(F.col("score"), tokens)).drop("_sum", "_tokens")
 
@@ -177,7 +177,7 @@ def assign_topics(articles: DataFrame, taxonomy: DataFrame, key: Sequence[str],
     w = Window.partitionBy(*key).orderBy(F.desc("hits"), F.asc("topic"))
     top = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     lists = top.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_r", "topic"))).alias("_t"))
-    out = articles.join(lists, list(key), "left")
+    out = articles.join(lists, list(key), "left").select(*articles.columns, "_t")
     return out.withColumn("topics", F.coalesce(F.transform("_t", lambda s: s["topic"]), _empty())).drop("_t", "_tokens")
 
 
@@ -231,7 +231,7 @@ def extract_keywords(
         freq = doc_freq.select("term", F.col("docs").cast("bigint").alias("docs"))
         n_docs = doc_freq.select(F.max("corpus_docs")).scalar()
     lists = top_keywords(counts, freq, n_docs, key, k)
-    out = articles.join(lists, list(key), "left")
+    out = articles.join(lists, list(key), "left").select(*articles.columns, "keywords")
     return out.withColumn("keywords", F.coalesce(F.col("keywords"), _empty()))
 
 

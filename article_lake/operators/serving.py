@@ -42,7 +42,8 @@ def get_articles(articles: DataFrame, ids: Iterable[str] | DataFrame, category:
     give one row.
     """
     if isinstance(ids, DataFrame):
-        rows = articles.join(ids.select("id").where(F.col("id").isNotNull()), "id", "left_semi")
+        wanted = ids.select("id").where(F.col("id").isNotNull())
+        rows = articles.join(wanted, "id", "left_semi").select(*articles.columns)
     else:
         rows = articles.where(F.col("id").isin(list(dict.fromkeys(ids))))
     if category is not None:
