@@ -1,9 +1,10 @@
 """Connected components of articles linked by shared text, as iterative DataFrame joins.
 
 Links come from groups of equal keys. Each group is turned into a star from its smallest member,
-so a group of ``g`` articles gives ``g - 1`` edges, never all ``g * (g - 1) / 2`` pairs. Labels
-then propagate by minimum with pointer jumping until no label changes. Every round is
-checkpointed to the shared checkpoint folder, which cuts the lineage and survives lost
+so a group of ``g`` articles gives ``g - 1`` edges, never all ``g * (g - 1) / 2`` pairs. The graph is
+then shrunk: every node is merged into its first neighbour in a random order, which leaves a fraction
+of the nodes, until no edge is left. The rounds grow with the logarithm of the longest chain. Every
+round is checkpointed to the shared checkpoint folder, which cuts the lineage and survives lost
 executors.
 """
 
@@ -30,26 +31,28 @@ def star_edges(nodes: DataFrame, keys: Sequence[Column], node: str = "id") -> Da
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` for every node of ``edges``: label is the smallest node of its component."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node of the edges ``(a, b)``: label is the smallest node of its component."""
     checkpoint_root(edges.sparkSession)
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("label").alias("_n")
-        )
-        moved = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        parent = moved.select(F.col("node").alias("label"), F.col("label").alias("_p"))
-        jumped = moved.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("_p", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    rounds: list[DataFrame] = []
+    left = edges.select("a", "b").where("a != b").checkpoint(eager=True)
+    while not left.isEmpty():
+        ends = left.unionAll(left.select("b", "a"))
+        # Hashes as the order keep chains of ever smaller ids from shrinking by one node a round.
+        first = F.min(F.struct(F.xxhash64("b").alias("h"), "b"))
+        own = F.struct(F.xxhash64("a").alias("h"), F.col("a").alias("b"))
+        merged = ends.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("node"), F.least("first", own)["b"].alias("into"))
+        merged = merged.checkpoint(eager=True)
+        rounds.append(merged)
+        for end in ("a", "b"):
+            left = left.join(merged, left[end] == merged["node"]).drop(end, "node").withColumnRenamed("into", end)
+        left = left.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint(eager=True)
+    if not rounds:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).where("false")
+    roots = rounds.pop()
+    while rounds:
+        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        roots = rounds.pop().join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+    roots = roots.checkpoint(eager=True)
+    labels = roots.groupBy("into").agg(F.min("node").alias("label"))
+    return roots.join(labels, "into").select("node", "label")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -53,12 +54,22 @@ def test_story_clusters_match_union_find(spark, tables):
 def test_long_chain_is_one_story(spark):
     from article_lake.operators import graph
 
-    # Made-up chain: article i shares a title with i + 1 and a description with i - 1.
-    n = 40
-    rows = [(f"a{i:03d}", f"t{(i + 1) // 2}", f"d{i // 2}") for i in range(n)]
+    # Made-up chain: article i shares a title with one neighbour and a description with the other.
+    n = 1000
+    ids = [f"a{i:04d}" for i in range(n)]
+    random.Random(7).shuffle(ids)
+    rows = [(ids[i], f"t{(i + 1) // 2}", f"d{i // 2}") for i in range(n)]
     df = spark.createDataFrame(rows, "id string, title string, description string")
     labels = graph.connected_components(graph.star_edges(df, [F.col("description"), F.col("title")]))
-    assert {r["label"] for r in labels.collect()} == {"a000"} and labels.count() == n
+    assert {r["label"] for r in labels.collect()} == {"a0000"} and labels.count() == n
+
+
+def test_components_of_nothing_and_of_loops(spark):
+    from article_lake.operators import graph
+
+    edges = spark.createDataFrame([(1, 1)], "a long, b long")
+    assert graph.connected_components(edges).collect() == []
+    assert graph.connected_components(edges.where("false")).collect() == []
 
 
 def test_near_duplicates_match_brute_force(spark, tables):
