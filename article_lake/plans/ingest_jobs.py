@@ -105,11 +105,12 @@ def replay_offsets(
 def write_storage_metrics(
     spark: SparkSession, tables: str, as_of: dt.datetime = REPORT_DATE, out: str | None = None
 ) -> DataFrame:
-    """Counts and timing of ingesting the topic as one batch, appended to a metrics table."""
+    """Counts and timing of ingesting the topic as one batch, appended to a metrics table. A batch is named
+    by ``as_of``: repeating it replaces its row."""
     out = out or run_folder(spark, "storage_metrics")
     started = time.perf_counter()
     counts = metrics.batch_counts(ingest.parse_messages(messages(spark, tables)), hot_entry(as_of)).first()
     elapsed = (time.perf_counter() - started) * 1000.0
     row = metrics.storage_metrics(counts["total"], counts["hot"], counts["total"], as_of, elapsed, spark)
-    sinks.append_batch(row, out, "topic")
+    sinks.append_batch(row, out, f"topic-{as_of:%Y%m%dT%H%M%S}")
     return spark.read.parquet(out).drop("batch")

@@ -29,9 +29,8 @@ def tag_list(tags):
         return []
     try:
         items = json.loads(tags)
-        if not isinstance(items, list):
+        if not isinstance(items, list) or not all(isinstance(i, str) for i in items):
             raise ValueError
-        items = [i if isinstance(i, str) or i is None else json.dumps(i) for i in items]
     except ValueError:
         items = tags.split(",")
     return [i.strip() for i in items if i is not None and i.strip() != ""]
@@ -183,3 +182,15 @@ def test_rejection_trend_daily(spark, tables, rows):
             want[(r["day"], e)] += 1
     got = {(r["day"], r["field"]): r["rejected"] for r in plans.rejection_trend_daily(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_only_whole_arrays_of_strings_are_json_tags(spark):
+    from article_lake.functions.tags import parse_tags_col
+
+    cases = {
+        '["a, b", " c ", ""]': ["a, b", "c"], "[1,2]": ["[1", "2]"], '["a",1]': ['["a"', "1]"], '["a"] x': ['["a"] x'],
+        '["a"],["b"]': ['["a"]', '["b"]'], "[]": [], "['x']": ["['x']"], "a, ,b": ["a", "b"], "": [], '["a"': ['["a"'],
+    }
+    df = spark.createDataFrame([(t,) for t in cases] + [(None,)], "tags string")
+    got = {r["tags"]: r["l"] for r in df.select("tags", parse_tags_col("tags").alias("l")).collect()}
+    assert got == {**cases, None: []}
