@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from article_lake.session import run_folder
 
-#: Shorter texts fail, and so do those with more than this share of words in repeated passages.
+#: Shorter texts fail, and so do those with more than this percentage of words in repeated passages.
 MIN_WORDS = 20
-MAX_REPEATED = 0.3
+MAX_REPEATED = 30
 #: Words of a passage that counts as repeated.
 PASSAGE = 8
 #: Sources of a language with fewer judged documents share one set of limits; with fewer together, none.
@@ -68,7 +68,7 @@ def text_counts(text: Column) -> Column:
 
 def base_failed(counts: Column) -> Column:
     """Too short, or too much of it repeated."""
-    return (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
+    return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
 
 
 def _measures(counts: Column) -> dict[str, Column]:
