@@ -12,14 +12,11 @@ from article_lake.functions.ids import is_uuid
 from article_lake.policy import utc
 from article_lake.schemas import PAYLOAD, PAYLOAD_FIELDS, REQUIRED_FIELDS
 
-#: Options for reading message values. Zone-less times are UTC whatever the session says.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "true"}
+#: Options for reading message values.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
-#: The payload with both times kept as text, to tell a malformed value from a bad time.
-_RAW_TIMES = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in PAYLOAD.fields]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+#: Times as text: a date, or a date and time with optional seconds, fraction and offset.
+TIME_TEXT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?( ?[+-]\d\d:?\d\d|Z)?)?$"
 
 
 def decode_kv(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -35,19 +32,63 @@ def decode_kv(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset
 PAYLOAD_COLUMN = "_payload"
 
 
+def read_time(value: Column) -> Column:
+    """A JSON value (variant) as a time: text in one of the forms of ``TIME_TEXT``, without an offset in UTC,
+    or a number of seconds since 1970. Anything else, and a number out of range, gives null."""
+    kind = F.schema_of_variant(value)
+    text = F.trim(F.try_variant_get(value, "$", "string"))
+    timed = F.regexp_replace(text, r"^(.{11}\d\d:\d\d)(?!:)", "$1:00")
+    full = (
+        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(r"(Z|[+-]\d\d:?\d\d)$"), timed)
+        .otherwise(F.concat(timed, F.lit("Z")))
+    )
+    micros = (F.try_variant_get(value, "$", "decimal(20,6)") * 1_000_000).try_cast("bigint")
+    return F.when((kind == "STRING") & text.rlike(TIME_TEXT), full.try_cast("timestamp")).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.timestamp_micros(micros)
+    )
+
+
+def _read_objects(decoded: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_object``: the fields of ``value``, times still as variants; null unless it is one JSON object.
+
+    The value is read as the first entry of a list that ends in a null, so text behind the object shows.
+    Filters on the fields cannot pass the one-row explode, so each value is parsed once.
+    """
+    fields = [T.StructField(f.name, T.VariantType() if _is_time(f) else f.dataType) for f in schema.fields]
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(",null]"))
+    parsed = F.from_json(listed, T.ArrayType(T.StructType(fields)), JSON_OPTIONS)
+    rows = decoded.select("*", F.explode(F.array(parsed)).alias("_list"))
+    return rows.withColumn("_object", F.when(F.size("_list") == 2, F.get("_list", F.lit(0)))).drop("_list")
+
+
+def _is_time(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.TimestampType)
+
+
+def _unreadable_time(schema: T.StructType) -> Column:
+    """Whether a time field of ``_object`` is present, not null and unreadable."""
+    bad = F.lit(False)
+    for name in (f.name for f in schema.fields if _is_time(f)):
+        value = F.col("_object")[name]
+        bad = bad | (value.isNotNull() & ~F.is_variant_null(value) & read_time(value).isNull())
+    return bad
+
+
 def parse_json(decoded: DataFrame, schema: T.StructType = PAYLOAD, corrupt_column: str | None = None) -> DataFrame:
     """Parse ``value`` against ``schema`` into the struct column ``_payload``; ``value`` is dropped.
 
-    Permissive: a bad time nulls only that field; a malformed, empty or non-object value gives
+    Permissive: a bad time nulls only that field; a value that is not a single JSON object gives
     all fields null. Names match case-sensitively and extra fields are ignored. With
     ``corrupt_column``, the text of a value that did not parse cleanly is kept in that field.
     """
     others = [c for c in decoded.columns if c != "value"]
-    options = dict(JSON_OPTIONS)
+    item = F.col("_object")
+    fields = [(read_time(item[f.name]) if _is_time(f) else item[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_column:
-        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-        options["columnNameOfCorruptRecord"] = corrupt_column
-    return decoded.select(*others, F.from_json("value", schema, options).alias(PAYLOAD_COLUMN))
+        corrupt = item.isNull() | _unreadable_time(schema)
+        fields.append(F.when(corrupt, F.col("value")).alias(corrupt_column))
+    return _read_objects(decoded, schema).select(*others, F.struct(*fields).alias(PAYLOAD_COLUMN))
 
 
 def flatten_payload(parsed: DataFrame) -> DataFrame:
@@ -103,24 +144,14 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     ``bad_time``: ``published`` or ``processing_timestamp`` is present but unreadable.
     Other messages are dropped.
     """
-    raw = F.from_json("value", _RAW_TIMES, JSON_OPTIONS)
-    typed = F.from_json("value", PAYLOAD, JSON_OPTIONS)
-    bad_time = F.lit(False)
-    for name in ("published", "processing_timestamp"):
-        bad_time = bad_time | (F.col("_raw")[name].isNotNull() & F.col("_typed")[name].isNull())
     reason = (
         F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty"))
-        .when(F.col("_raw").isNull() | F.col("_raw")["_corrupt_record"].isNotNull(), F.lit("malformed"))
-        .when(bad_time, F.lit("bad_time"))
+        .when(F.col("_object").isNull(), F.lit("malformed"))
+        .when(_unreadable_time(PAYLOAD), F.lit("bad_time"))
     )
     others = [c for c in decoded.columns if c != "value"]
-    return (
-        decoded.withColumn("_raw", raw)
-        .withColumn("_typed", typed)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*others, "reason", "value")
-    )
+    rows = _read_objects(decoded, PAYLOAD).withColumn("reason", reason)
+    return rows.where(F.col("reason").isNotNull()).select(*others, "reason", "value")
 
 
 def conform_legacy(legacy: DataFrame) -> DataFrame:

@@ -134,6 +134,37 @@ def test_edge_payloads(spark):
         assert got[i]["id"] is None and got[i]["p"] is None
 
 
+def test_times_and_objects_are_read_strictly(spark):
+    # Made-up values: time texts, numbers and text behind an object. The last column is the quarantine reason.
+    noon = micros(dt.datetime(2024, 1, 30, 12, tzinfo=dt.timezone.utc))
+    cases = [
+        ('{"id":"a","published":"10:00:00"}', "a", None, "bad_time"),
+        ('{"id":"a","published":"2024"}', "a", None, "bad_time"),
+        ('{"id":"a","published":"2024-01"}', "a", None, "bad_time"),
+        ('{"id":"a","published":"2024-13-01"}', "a", None, "bad_time"),
+        ('{"id":"a","published":"1706616000"}', "a", None, "bad_time"),
+        ('{"id":"a","published":true}', "a", None, "bad_time"),
+        ('{"id":"a","published":null}', "a", None, None),
+        ('{"id":"a","published":"2024-01-30T12:00"}', "a", noon, None),
+        ('{"id":"a","published":"2024-01-30T14:00+02:00"}', "a", noon, None),
+        ('{"id":"a","published":"2024-01-30T12:00:00Z"}', "a", noon, None),
+        ('{"id":"a","published":1706616000.5}', "a", noon + 500_000, None),
+        ('{"id":"a","published":1706616000000}', "a", noon * 1000, None),
+        ('{"id":"a","published":1706616000000000}', "a", None, "bad_time"),
+        ('{"id":"a","published":1e300}', "a", None, "bad_time"),
+        ('{"id":"a"} trailing', None, None, "malformed"),
+        ('{"id":"a"}{"id":"b"}', None, None, "malformed"),
+        ('{"id":"a"},{"id":"b"}', None, None, "malformed"),
+        ('{"id":"a"}]', None, None, "malformed"),
+        ('{"id":"a"}] [{"id":"b"}', None, None, "malformed"),
+        (' {"id":"a"} ', "a", None, None),
+    ]
+    df = spark.createDataFrame([(i, 0, None, c[0].encode()) for i, c in enumerate(cases)], "partition int, offset bigint, key binary, value binary")
+    parsed = ingest.parse_messages(df).select("partition", "id", F.unix_micros("published")).collect()
+    reasons = {r["partition"]: r["reason"] for r in ingest.quarantine_reasons(ingest.decode_kv(df)).collect()}
+    assert [(*r[1:], reasons.get(r[0])) for r in sorted(parsed)] == [c[1:] for c in cases]
+
+
 def test_quarantine_reasons(spark, scratch):
     # Made-up broken messages, one per reason, plus a clean one.
     values = ['{"id":"ok","published":"2024-01-30"}', "", None, '{"id":', "null", "[1]", '{"published":"yesterday"}',
