@@ -7,11 +7,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from article_lake.functions import encode_article_json
 from article_lake.operators import ingest, lifecycle, serving
 from article_lake.plans import REPORT_DATE
-from article_lake.schemas import HOT_LOG
+from article_lake.schemas import HOT_ARRIVAL, HOT_LOG
 from article_lake.session import run_folder, use_utc
 from article_lake.sources import sinks
 from article_lake.sources.tables import read_table
@@ -114,8 +115,11 @@ def migrate_legacy_articles(spark: SparkSession, tables: str, out: str | None =
 def insert_articles_new_ids(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Converted older-layout articles inserted into a hot table under new random UUIDs.
 
-    The rows are written once and read back, so every later use sees the same ids.
+    The rows are written once and read back, so every later use sees the same ids. The older layout's own
+    columns stay with them.
     """
     out = out or run_folder(spark, "insert_new_ids")
-    sinks.insert_articles(ingest.conform_legacy(legacy(spark, tables)), out)
-    return spark.read.parquet(out)
+    articles = ingest.conform_legacy(legacy(spark, tables))
+    sinks.insert_articles(articles, out, LEGACY)
+    extra = [f for f in articles.schema.fields if f.name not in HOT_ARRIVAL.fieldNames()]
+    return sinks.hot_scan(spark, out, schema=T.StructType(HOT_ARRIVAL.fields + extra)).select(*articles.columns)

@@ -43,8 +43,9 @@ def batch_ingest(spark: SparkSession, tables: str, archive_path: str, as_of: dt.
 
 
 def read_ingested(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive written by the ingest jobs, with ``published_day``."""
-    return sinks.read_archive(spark, archive_path, INGESTED)
+    """The archive written by the ingest jobs, with ``published_day``. Every message has an offset; rows
+    without one only hold an emptied directory's place."""
+    return sinks.read_archive(spark, archive_path, INGESTED).where("offset IS NOT NULL")
 
 
 def batch_ingest_topic(spark: SparkSession, tables: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
@@ -71,30 +72,30 @@ def replay_offsets(
 ) -> DataFrame:
     """Re-ingest the offset ranges into the archive, replacing earlier copies of those messages.
 
-    Each replayed row is written under the batch label of its earlier copy, so every directory
-    that held a copy is rewritten: its other rows survive untouched and the copy is replaced.
-    Messages new to the archive get their own label. Returns the archive rows in range.
+    Each replayed row is written under the batch label of an earlier copy, and every directory that held
+    a copy is rewritten with its other rows. Messages new to the archive get their own label. A directory
+    that would be left without rows gets one row without a position, which readers skip, because an
+    overwrite cannot clear a directory. Returns the archive rows in range.
     """
     sinks.require_table(spark, archive_path)
-    replay = ingested(messages(spark, tables).where(in_ranges(ranges)), as_of)
-    stored = sinks.read_archive(spark, archive_path, INGESTED, keep_dirs=True)
-    keys = ["partition", "offset"]
-    labels = stored.where(in_ranges(ranges)).groupBy(*keys).agg(F.min(sinks.BATCH).alias(sinks.BATCH))
-    dirs = [sinks.DAY, sinks.CATEGORY_DIR, sinks.BATCH]
-    touched = stored.where(in_ranges(ranges)).select(*[F.col(d).alias(f"_t_{d}") for d in dirs]).distinct()
-    # Directory values match null-safely: a null day or category is a directory too.
-    same_dir = F.lit(True)
-    for d in dirs:
-        same_dir = same_dir & stored[d].eqNullSafe(touched[f"_t_{d}"])
-    survivors = stored.join(touched, same_dir, "left_semi").where(~in_ranges(ranges))
     checkpoint_root(spark)
-    survivors = survivors.checkpoint(eager=True)
+    replay = ingested(messages(spark, tables).where(in_ranges(ranges)), as_of)
+    keys, dirs = ["partition", "offset"], [sinks.DAY, sinks.CATEGORY_DIR, sinks.BATCH]
+    place = F.struct(*dirs).alias("_dir")  # structs compare null-safely: a null day is a directory too
+    stored = sinks.read_archive(spark, archive_path, INGESTED, keep_dirs=True).select("*", place)
+    earlier = stored.where(in_ranges(ranges))
+    touched = earlier.select("_dir").distinct()
+    survivors = stored.join(touched, "_dir", "left_semi").where(~in_ranges(ranges)).drop("_dir")
+    labels = earlier.groupBy(*keys).agg(F.min(sinks.BATCH).alias(sinks.BATCH))
     labelled = sinks.partitioned_layout(replay).join(labels, keys, "left").withColumn(
         sinks.BATCH, F.coalesce(F.col(sinks.BATCH), F.lit("replay"))
     )
-    rows = labelled.unionByName(survivors.select(*labelled.columns))
+    rows = labelled.unionByName(survivors).checkpoint(eager=True)
+    emptied = touched.join(rows.select(place).distinct(), "_dir", "left_anti").select("_dir.*").checkpoint(eager=True)
     (
-        rows.write.mode("overwrite")
+        rows.unionByName(emptied, allowMissingColumns=True)
+        .hint("rebalance", sinks.DAY, sinks.CATEGORY_DIR)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*dirs)
         .parquet(archive_path)

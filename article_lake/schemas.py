@@ -75,6 +75,13 @@ HOT_ROW = T.StructType([
     T.StructField("processing_timestamp", T.TimestampType()),
 ])
 
+#: A row of the live job's hot table: the hot row with its arrival time and message position.
+HOT_ARRIVAL = T.StructType(HOT_ROW.fields + [
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
 #: The older article layout.
 LEGACY = T.StructType([
     T.StructField("id", T.StringType()),

@@ -10,23 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from article_lake.functions.category import normalize_category_col
 from article_lake.operators.ordering import dense_index
+from article_lake.schemas import HOT_ARRIVAL
 from article_lake.sources.tables import path_exists
 
-#: Directory levels of the archive. The category level holds the normalised category, so the
-#: number of directories per day is bounded by the vocabulary whatever text producers send,
-#: and a section filter prunes. The raw ``category`` column stays in the files unchanged.
+#: Directory levels of the archive. The category level holds the category as stored, except that empty
+#: text, which a directory cannot tell from null, has its own name, and that long text is cut to fit a
+#: file name. The ``category`` column itself stays in the files unchanged.
 DAY, CATEGORY_DIR, BATCH = "published_day", "category_dir", "ingest_batch"
 
 
+#: Directory of the empty category, longest directory text, and the batch label of compacted rows.
+EMPTY_CATEGORY, CATEGORY_CHARS, COMPACTED = "(empty)", 50, "compacted"
+
+
 class MissingTable(RuntimeError):
     """The target table does not exist."""
 
 
 def partitioned_layout(articles: DataFrame) -> DataFrame:
-    """Add the directory columns that place a row by publication day and normalised category."""
-    return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, normalize_category_col("category"))
+    """Add the directory columns that place a row by publication day and category."""
+    category = F.when(F.col("category") == "", F.lit(EMPTY_CATEGORY)).otherwise(F.left("category", F.lit(CATEGORY_CHARS)))
+    return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, category)
 
 
 def create_archive(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -78,10 +83,11 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
     Each row gets its position inside its directory from a skew-safe dense index; position
     ``div rows_per_file`` names its file, and each file becomes one shuffle bucket. So every
     directory of ``n`` rows gets exactly ``ceil(n / rows_per_file)`` files, and no task holds
-    more than one file's worth of a directory.
+    more than one file's worth of a directory. All rows get one batch label, so the live job can go
+    on appending to the result.
     """
-    laid_out = partitioned_layout(articles)
-    order = [F.col(c).asc_nulls_first() for c in articles.columns]
+    laid_out = partitioned_layout(articles).withColumn(BATCH, F.lit(COMPACTED))
+    order = [F.xxhash64(*articles.columns)]
     indexed = dense_index(laid_out, order, group=(DAY, CATEGORY_DIR), name="_index")
     indexed = indexed.withColumn("_file", F.floor(F.col("_index") / rows_per_file))
     (
@@ -89,7 +95,7 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
         .drop("_index", "_file")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(DAY, CATEGORY_DIR)
+        .partitionBy(DAY, CATEGORY_DIR, BATCH)
         .parquet(path)
     )
 
@@ -136,25 +142,28 @@ def hot_upsert(rows: DataFrame, path: str, batch: str) -> None:
     append_batch(rows.where(F.col("id").isNotNull()), path, batch)
 
 
-def hot_scan(spark: SparkSession, path: str, order: list | None = None) -> DataFrame:
-    """The hot table as it stands: per id, the newest row of the log.
+def hot_scan(spark: SparkSession, path: str, order: list | None = None, schema: T.StructType = HOT_ARRIVAL) -> DataFrame:
+    """The hot table as it stands: per id, the newest row of the log; empty before the first write.
 
     Newest is the latest arrival (broker time, then partition, then offset) unless ``order``
-    says otherwise.
+    says otherwise. ``schema`` may name further columns that some rows carry.
     """
     from article_lake.operators.lifecycle import latest_by_key
 
-    rows = spark.read.parquet(path).drop("batch")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path).drop("batch")
     order = order or [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
     return latest_by_key(rows, "id", order)
 
 
-def insert_articles(articles: DataFrame, path: str) -> None:
-    """Insert articles into a table under newly generated version-4 UUIDs, in one bulk job.
+def insert_articles(articles: DataFrame, path: str, batch: str) -> None:
+    """Insert articles into the hot table under newly generated version-4 UUIDs, in one bulk job.
 
-    Repeated articles stay separate rows. The ids are random, so the rows are written once
-    and every later use reads them back.
+    Repeated articles stay separate rows. They arrive now and have no message position. The ids are
+    random, so every later use reads them back; a retry under the same label replaces its rows.
     """
     from article_lake.operators.ingest import with_new_ids
 
-    with_new_ids(articles).write.mode("append").parquet(path)
+    place = {"timestamp": F.current_timestamp(), "partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")}
+    hot_upsert(with_new_ids(articles).withColumns(place), path, batch)

@@ -15,18 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from article_lake.functions import normalize_category_col, parse_tags_col
 from article_lake.operators import ingest, lifecycle
+from article_lake.policy import UTC
 from article_lake.sources import sinks
 from article_lake.sources.topic import TopicSource, read_stream
-from article_lake.streaming.ingest import parse_stream, run_stream
+from article_lake.streaming.ingest import parse_stream, run_stream, stream_label
 
 
-def _upsert_batches(path: str):
-    """``foreachBatch`` writer: the batch's rows under its own label, replacing a retry."""
+def _upsert_batches(path: str, checkpoint: str):
+    """``foreachBatch`` writer: the batch's rows under its own label, replacing a retry. Batch numbers
+    start again with a new checkpoint, so rows also carry the time at which the stream was started."""
+    label, started = stream_label(checkpoint), dt.datetime.now(UTC)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        sinks.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, f"{batch_id:08d}")
+        marked = batch.withColumns({"started": F.lit(started), "batch_id": F.lit(batch_id).cast("bigint")})
+        sinks.append_batch(marked, path, f"{label}-{batch_id:08d}")
 
     return write
 
@@ -43,7 +47,7 @@ def _overwrite(path: str):
 def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """The newest row per key of an upserted result."""
     rows = spark.read.parquet(path).drop("batch")
-    return lifecycle.latest_by_key(rows, F.struct(*key), [F.desc("batch_id")]).drop("batch_id")
+    return lifecycle.latest_by_key(rows, F.struct(*key), [F.desc("started"), F.desc("batch_id")]).drop("started", "batch_id")
 
 
 def category_counts(stream: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
@@ -81,7 +85,7 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Upsert hourly category counts into ``out`` as they change."""
     counts = hourly_category_counts(parse_stream(read_stream(spark, source)))
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out, checkpoint))
     return run_stream(writer, trigger)
 
 
@@ -106,7 +110,7 @@ def start_tag_counts(
 ) -> StreamingQuery:
     """Upsert sliding-window tag counts into ``out`` as they change."""
     counts = tag_window_counts(parse_stream(read_stream(spark, source)), watermark)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out, checkpoint))
     return run_stream(writer, trigger)
 
 
@@ -119,20 +123,24 @@ def trending(counts: DataFrame, n: int = 5) -> DataFrame:
 
 def first_messages(stream: DataFrame) -> DataFrame:
     """Per adjusted id (trimmed, lower-cased, non-empty), its first message by broker time,
-    partition and offset. A minimum is order-free, so the result does not depend on batching."""
+    partition and offset. A minimum is order-free, so the result does not depend on batching. The
+    message also carries the time of the batch that brought it, as ``seen``."""
     adjusted = F.lower(F.trim(F.col("id")))
     rows = stream.withColumn("id", adjusted).where(F.col("id").isNotNull() & (F.col("id") != ""))
     payload = [c for c in rows.columns if c not in ("timestamp", "partition", "offset", "id")]
-    first = F.min(F.struct("timestamp", "partition", "offset", *payload)).alias("first")
-    return rows.groupBy("id").agg(first)
+    first = F.min(F.struct("timestamp", "partition", "offset", "seen", *payload)).alias("first")
+    return rows.withColumn("seen", F.current_timestamp()).groupBy("id").agg(first)
 
 
 def start_dedup(
     spark: SparkSession, source: TopicSource, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert the first message of every id into ``out``; the state holds one row per id."""
-    firsts = first_messages(parse_stream(read_stream(spark, source)))
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out))
+    """Write the first message of every id to ``out``; the state holds one row per id.
+
+    An id is written again only if an earlier message of it arrives late.
+    """
+    firsts = first_messages(parse_stream(read_stream(spark, source))).where(F.col("first.seen") == F.current_timestamp())
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(out, checkpoint))
     return run_stream(writer, trigger)
 
 

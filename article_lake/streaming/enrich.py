@@ -10,12 +10,12 @@ from article_lake.operators import enrichment, ingest
 from article_lake.policy import Enrichment
 from article_lake.sources import sinks
 from article_lake.sources.topic import TopicSource, read_stream
-from article_lake.streaming.ingest import parse_stream, run_stream
+from article_lake.streaming.ingest import parse_stream, run_stream, stream_label
 
 KEY = ("partition", "offset")
 
 
-def enrich_batches(lexicon: DataFrame, taxonomy: DataFrame, doc_freq: DataFrame, out: str, flags: Enrichment):
+def enrich_batches(lexicon: DataFrame, taxonomy: DataFrame, doc_freq: DataFrame, out: str, flags: Enrichment, label: str):
     """``foreachBatch`` enricher. Keyword scores use the fixed ``doc_freq`` table, so a row's
     result is the same whichever batch it arrives in."""
 
@@ -27,7 +27,7 @@ def enrich_batches(lexicon: DataFrame, taxonomy: DataFrame, doc_freq: DataFrame,
         rows = enriched.select(
             "partition", "offset", "id", "entities", "sentiment", "topics", "keywords", "readability_score"
         )
-        sinks.append_batch(rows, out, f"{batch_id:08d}")
+        sinks.append_batch(rows, out, f"{label}-{batch_id:08d}")
 
     return process
 
@@ -46,7 +46,7 @@ def start_enrich(
     """Enrich every valid message and append the results to ``out``."""
     stream = parse_stream(read_stream(spark, source))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        enrich_batches(lexicon, taxonomy, doc_freq, out, flags)
+        enrich_batches(lexicon, taxonomy, doc_freq, out, flags, stream_label(checkpoint))
     )
     return run_stream(writer, trigger)
 

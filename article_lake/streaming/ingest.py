@@ -15,18 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from article_lake.functions import parse_tags_col
 from article_lake.operators import ingest, lifecycle, metrics
 from article_lake.policy import UTC, Retention, utc
-from article_lake.schemas import INGESTED
+from article_lake.schemas import HOT_ARRIVAL, INGESTED
 from article_lake.sources import sinks
 from article_lake.sources.topic import TopicSource, read_stream
 
 log = logging.getLogger(__name__)
 
-#: Columns of the hot table's log: the hot row plus its message position and arrival time.
-HOT_LOG_COLUMNS = (
-    "id", "key", "title", "description", "author", "url", "published", "category", "language",
-    "tags", "processing_timestamp", "timestamp", "partition", "offset",
-)
-
 
 @dataclass(frozen=True)
 class IngestSinks:
@@ -94,7 +88,7 @@ def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
             entry = (F.size(ingest.validation_errors(require_uuid=True)) == 0) & hot
             if sinks_.hot:
                 hot_rows = rows.where(entry).withColumn("id", F.lower("id")).withColumn("tags", parse_tags_col("tags"))
-                sinks.hot_upsert(hot_rows.select(*HOT_LOG_COLUMNS), sinks_.hot, tag)
+                sinks.hot_upsert(hot_rows.select(*HOT_ARRIVAL.fieldNames()), sinks_.hot, tag)
             counts = metrics.batch_counts(archived, entry if sinks_.hot else hot).first()
             log.info("batch %s: %s rows, %s hot", batch_id, counts["total"], counts["hot"])
             if sinks_.metrics:

@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from article_lake.operators import lifecycle
-from article_lake.plans import archive, ingest_jobs, maintenance
+from article_lake.plans import archive, ingest_jobs, maintenance, messages
 from article_lake.plans import REPORT_DATE
+from article_lake.schemas import HOT_ARRIVAL, INGESTED
 from article_lake.sources import sinks
 
 UTC = dt.timezone.utc
@@ -94,3 +95,44 @@ def test_expire_archive_keeps_undated_rows(spark, tables, scratch):
     expected = src.where(F.col("published").isNull() | (F.col("published") >= F.lit(cutoff)))
     assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
     assert sinks.DAY not in kept.columns
+
+
+def test_archive_takes_new_batches_after_compaction(spark, scratch):
+    # Made-up articles: null, empty and over-long categories keep apart and come back as they were.
+    rows = [(0, i, None, f"a{i}", c) for i, c in enumerate([None, "", " News ", "x" * 300, "a/b=c"])]
+    columns = "partition int, offset bigint, key string, id string, category string"
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in INGESTED.fields if f.name not in columns]
+    articles = spark.createDataFrame(rows, columns).select("*", *missing).select(*INGESTED.fieldNames())
+    path = os.path.join(scratch, "compacted")
+    sinks.write_compacted(articles, path, 10)
+    sinks.archive_append(articles.withColumn("partition", F.lit(1)), path, "live-1")
+    sinks.archive_append(articles.withColumn("partition", F.lit(1)), path, "live-1")
+    got = ingest_jobs.read_ingested(spark, path).select("partition", "offset", "category").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(p, r[1], r[4]) for p in (0, 1) for r in rows], key=str)
+
+
+def test_replay_replaces_copies_under_every_label(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    path = ingest_jobs.new_archive(spark)
+    ingest_jobs.batch_ingest(spark, tables, path)
+    topic = messages.messages(spark, tables)
+    sinks.archive_append(ingest_jobs.ingested(topic, REPORT_DATE), path, "live-1")
+    ranges = {p: (0, 10**9) for p in range(2)}
+    expected = topic.where(ingest_jobs.in_ranges(ranges)).count()
+    assert ingest_jobs.replay_offsets(spark, tables, path, ranges).count() == expected
+    others = ingest_jobs.read_ingested(spark, path).where(~ingest_jobs.in_ranges(ranges))
+    assert others.count() == 2 * topic.where(~ingest_jobs.in_ranges(ranges)).count()
+
+
+def test_inserted_articles_join_the_hot_table(spark, scratch):
+    path = os.path.join(scratch, "hot")
+    assert sinks.hot_scan(spark, path).count() == 0
+    # Made-up rows: one that arrived as a message, and two equal ones to insert.
+    row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in HOT_ARRIVAL.fields])
+    sinks.hot_upsert(row.withColumns({"id": F.lit("m"), "title": F.lit("message")}), path, "live-1")
+    old = row.withColumn("title", F.lit("old")).drop("timestamp", "partition", "offset")
+    for _ in range(2):  # a retry adds nothing
+        sinks.insert_articles(old.unionAll(old), path, "import-1")
+    got = sinks.hot_scan(spark, path)
+    assert sorted(r["title"] for r in got.collect()) == ["message", "old", "old"]
+    assert got.select("id").distinct().count() == 3

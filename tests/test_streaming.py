@@ -3,6 +3,7 @@ add nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from article_lake.operators import ingest
 from article_lake.plans import REPORT_DATE
 from article_lake.plans import ingest_jobs, streams
-from article_lake.schemas import INGESTED
+from article_lake.schemas import INGESTED, MESSAGE
 from article_lake.sources import sinks
 from article_lake.sources.topic import TopicSource
 from article_lake.streaming import aggregates
@@ -125,7 +126,27 @@ def test_hourly_counts_and_dedup_across_batches(spark, tables, scratch):
     split = aggregates.read_latest(spark, hourly, ["window_start", "category_norm"])
     whole = streams.stream_hourly_category_counts(spark, tables)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    # A new checkpoint over the same output starts counting again, and its rows win.
+    await_stream(aggregates.start_hourly_counts(spark, source, hourly, os.path.join(scratch, "c3")))
+    again = aggregates.read_latest(spark, hourly, ["window_start", "category_norm"])
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
     d_split = aggregates.read_first_messages(spark, dedup)
     d_whole = streams.stream_dedup_articles(spark, tables)
     assert d_split.count() == d_whole.count() == d_whole.select("id").distinct().count()
     assert d_split.exceptAll(d_whole).count() == 0
+
+
+def test_an_id_is_passed_on_once(spark, scratch):
+    # Made-up messages: one id in three batches, each read after a restart; another id's first message is late.
+    incoming, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    os.makedirs(incoming)
+    batches = [[("a", 1), ("b", 9)], [("a", 2)], [(" A ", 3), ("b", 4)]]
+    for i, batch in enumerate(batches):
+        rows = [(None, b'{"id":"%s"}' % x.encode(), "t", 0, at, dt.datetime(2024, 1, 1, 0, at), 0) for x, at in batch]
+        part = os.path.join(scratch, f"part{i}")
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(part)
+        stage(incoming, part, f"p{i}")
+        await_stream(aggregates.start_dedup(spark, TopicSource(path=incoming), out, os.path.join(scratch, "ckpt")))
+    written = sorted((r["id"], r["first"]["offset"]) for r in spark.read.parquet(out).collect())
+    assert written == [("a", 1), ("b", 4), ("b", 9)]
+    assert {(r["id"], r["offset"]) for r in aggregates.read_first_messages(spark, out).collect()} == {("a", 1), ("b", 4)}
