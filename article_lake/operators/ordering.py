@@ -48,13 +48,13 @@ def dense_index(
     )
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per task and group: bounded by the number of tasks plus the number of groups.
+    # One row per task and group, so it grows with the groups: Spark chooses the join by its size.
     # Group keys match null-safely, so a null group is a group like any other.
     stats = stats.select("_task", *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_first", "_offset")
     cond = sorted_rows["_task"] == stats["_task"]
     for i, g in enumerate(group):
         cond = cond & sorted_rows[g].eqNullSafe(stats[f"_g{i}"])
-    joined = sorted_rows.join(F.broadcast(stats), cond, "left").drop(stats["_task"])
+    joined = sorted_rows.join(stats, cond, "left").drop(stats["_task"])
     joined = joined.drop(*[f"_g{i}" for i in range(len(group))])
     index = F.col("_offset") + F.col("_pos") - F.col("_first")
     return joined.withColumn(name, index).drop("_task", "_pos", "_first", "_offset")

@@ -85,8 +85,8 @@ def test_near_duplicates_match_brute_force(spark, tables):
         if j >= 0.8:
             truth[(a, b)] = j
     got = {(r["id_a"], r["id_b"]): r["similarity"] for r in discovery.near_duplicate_articles(spark, tables).collect()}
-    assert all(s >= 0.8 for s in got.values())
-    assert set(got) <= set(truth) or all(abs(got[k] - truth.get(k, 0)) < 1e-9 for k in got)
+    assert set(got) <= set(truth)
+    assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
     assert len(set(got) & set(truth)) >= 0.95 * len(truth)
 
 
