@@ -22,12 +22,17 @@ from article_lake.session import checkpoint_root
 DEGREE = 20
 BEAM = 96
 #: Random projections for the first lists, and nodes compared along each.
-PROJECTIONS = 4
-STRETCH = 64
+PROJECTIONS = 8
+STRETCH = 512
 #: The descent ends when a round replaces less than this share of all neighbours.
-LEAST_CHANGE = 0.01
+LEAST_CHANGE = 0.03
 
-_EDGES = "array<struct<u long, v long, score float>>"
+#: The best others in a group that each member is told of, in every round.
+SHARED = 4
+#: Groups unpacked together.
+GROUPS_AT_ONCE = 1000
+
+_NEAR = "array<struct<node: long, score: float, fresh: boolean>>"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -63,16 +68,42 @@ def _matrix(rounded: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, close: np.ndarray, least: np.ndarray, most: int) -> list[dict]:
-    """Each node's best ``most`` others that score above its ``least``."""
+def _top(owner: np.ndarray, node: np.ndarray, score: np.ndarray, fresh: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Each owner's best ``most`` nodes, best first. A node given twice counts once, as known if one entry is."""
+    order = np.lexsort((fresh, node, owner))
+    once = np.ones(len(order), bool)
+    once[1:] = (np.diff(owner[order]) != 0) | (np.diff(node[order]) != 0)
+    order = order[once]
+    order = order[np.lexsort((node[order], -score[order], owner[order]))]
+    owners = owner[order]
+    order = order[np.arange(len(order)) - np.searchsorted(owners, owners) < most]
+    return owner[order], node[order], score[order], fresh[order]
+
+
+def _entries(owner: np.ndarray, count: int, node: np.ndarray, score: np.ndarray, fresh: np.ndarray) -> pa.Array:
+    """The lists of ``count`` owners, numbered from 0; entries come sorted by owner."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=count))]).astype(np.int32)
+    values = pa.StructArray.from_arrays([pa.array(node, pa.int64()), pa.array(score, pa.float32()), pa.array(fresh, pa.bool_())], ["node", "score", "fresh"])
+    return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def _news(ids: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """A row for each of ``ids`` for which something was found. ``found`` holds places in ``ids``, in order,
+    with the nodes and scores found for them."""
+    if found:
+        place, node, score = map(np.concatenate, zip(*found))
+        places, number = np.unique(place, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[places], pa.int64()), _entries(number, len(places), node, score, np.ones(len(node), bool))], ["node", "near"])
+
+
+def _closest(ids: np.ndarray, close: np.ndarray, least: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Each row's best ``most`` other nodes that score above its ``least``: row, node and score."""
     np.fill_diagonal(close, -2)
-    most = min(most, len(ids) - 1)
-    if most < 1:
-        return []
+    most = min(most, len(ids))
     top = np.argpartition(-close, most - 1, axis=1)[:, :most]
     score = np.take_along_axis(close, top, axis=1)
-    row, column = np.nonzero(score > least[:, None])
-    return [{"u": u, "v": v, "score": s} for u, v, s in zip(ids[row].tolist(), ids[top[row, column]].tolist(), score[row, column].tolist())]
+    row, column = np.nonzero(score > np.maximum(least, -1.5)[:, None])
+    return row, ids[top[row, column]], score[row, column]
 
 
 def _along_projection(nodes: DataFrame, seed: int) -> DataFrame:
@@ -89,97 +120,114 @@ def _along_projection(nodes: DataFrame, seed: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, unit = batch["node"].to_numpy(), _matrix(batch["code"])
+            found = []
             for at in range(0, len(ids), STRETCH):
-                part = slice(max(0, min(at, len(ids) - STRETCH)), at + STRETCH)
-                near = unit[part] @ unit[part].T
-                found = _best(ids[part], near, np.full(len(near), -2.0), DEGREE)
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, pa.schema([("u", pa.int64()), ("v", pa.int64()), ("score", pa.float32())]))
-
-    placed = nodes.withColumn("place", place(F.col("code")))
-    return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, "u long, v long, score float")
+                part = slice(at, at + STRETCH)
+                row, node, score = _closest(ids[part], unit[part] @ unit[part].T, np.full(len(ids[part]), -1.5), DEGREE)
+                found.append((at + row, node, score))
+            yield from _news(ids, found)
 
+    placed = nodes.select("node", "code").withColumn("place", place(F.col("code")))
+    return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, f"node long, near {_NEAR}")
 
-def _lists(edges: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """The best ``degree`` edges of every node, each once."""
-    rank = F.dense_rank().over(W.partitionBy("u").orderBy(F.desc("score"), "v"))
-    return edges.withColumn("rank", rank).where(F.col("rank") <= degree).drop("rank").dropDuplicates(["u", "v"])
 
+def _merged(lists: DataFrame, news: DataFrame, most: int) -> DataFrame:
+    """``lists`` (``node``, ``code``, ``near``) with ``news`` (``node``, ``near``) worked in. Only entries that are
+    new stay fresh."""
 
-def _both_ways(graph: DataFrame) -> DataFrame:
-    """Every node's list and the closest of those that have it in theirs: ``at``, ``to``, ``fresh``."""
-    back = _lists(graph.select(F.col("v").alias("u"), F.col("u").alias("v"), "score", "fresh"))
-    ends = graph.select("u", "v", "fresh").unionAll(back.select("u", "v", "fresh"))
-    return ends.groupBy(F.col("u").alias("at"), F.col("v").alias("to")).agg(F.max("fresh").alias("fresh"))
-
-
-def _compared(group: Column) -> Column:
-    """The pairs inside each group of nodes, one of them fresh, that are better than what the nodes have."""
-
-    @F.arrow_udf(_EDGES)
-    def compare(groups: pa.Array) -> pa.Array:
-        out = []
-        for group in groups:
-            members = group.values
-            unit = _matrix(members.field("code"))
-            close = unit @ unit.T
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch["near"].flatten()
+            owner = np.repeat(np.arange(len(batch)), batch["near"].value_lengths().to_numpy())
+            fresh = near.field("fresh").to_numpy(zero_copy_only=False)
+            top = _top(owner, near.field("node").to_numpy(), near.field("score").to_numpy(), fresh, most)
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["code"], _entries(top[0], len(batch), *top[1:])], ["node", "code", "near"])
+
+    known = lists.withColumn("near", F.transform("near", lambda e: e.withField("fresh", F.lit(False))))
+    every = known.unionByName(news, allowMissingColumns=True).groupBy("node")
+    joined = every.agg(F.first("code", ignorenulls=True).alias("code"), F.flatten(F.collect_list("near")).alias("near"))
+    return joined.mapInArrow(shorten, f"node long, code binary, near {_NEAR}").checkpoint(eager=True)
+
+
+def _groups(graph: DataFrame) -> DataFrame:
+    """Each node ``at`` with its ``members``: nodes linked with it either way. Of the links to one node the
+    closest 2 * DEGREE count, so that a node near to very many others is in no more groups than that."""
+    links = graph.select("node", F.explode("near").alias("e")).select("node", F.col("e.node").alias("to"), "e.score", "e.fresh")
+    rank = F.row_number().over(W.partitionBy("to").orderBy(F.desc("score"), "node"))
+    links = links.withColumn("rank", rank).where(F.col("rank") <= 2 * DEGREE)
+    ends = links.select(F.col("node").alias("at"), F.col("to").alias("node"), "fresh").unionAll(links.select(F.col("to").alias("at"), "node", "fresh"))
+    # A full list takes only what beats its last entry.
+    least = F.when(F.size("near") >= DEGREE, F.element_at("near", -1)["score"]).otherwise(F.lit(-1.5)).cast("float")
+    members = ends.join(graph.select("node", "code", least.alias("least")), "node")
+    return members.groupBy("at").agg(F.collect_list(F.struct("node", "code", "least", "fresh")).alias("members"))
+
+
+def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs inside each group, one of them fresh, that are better than what the nodes have."""
+    for batch in batches:
+        for at in range(0, len(batch), GROUPS_AT_ONCE):
+            lists = batch["members"].slice(at, GROUPS_AT_ONCE)
+            members = lists.flatten()
+            ids, least, unit = members.field("node").to_numpy(), members.field("least").to_numpy(), _matrix(members.field("code"))
             known = ~members.field("fresh").to_numpy(zero_copy_only=False)
-            close[np.ix_(known, known)] = -2
-            out.append(_best(members.field("to").to_numpy(), close, members.field("least").to_numpy(), DEGREE))
-        return pa.array(out, pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64()), ("score", pa.float32())])))
-
-    return compare(group)
+            ends, found = np.cumsum(lists.value_lengths().to_numpy()), []
+            for start, end in zip(np.concatenate([[0], ends[:-1]]), ends):
+                own, part = known[start:end], unit[start:end]
+                if own.all():
+                    continue
+                close = part @ part.T
+                close[np.ix_(own, own)] = -2
+                close[ids[start:end, None] == ids[None, start:end]] = -2  # linked both ways: there twice
+                row, node, score = _closest(ids[start:end], close, least[start:end], SHARED)
+                found.append((start + row, node, score))
+            yield from _news(ids, found)
 
 
 def neighbour_graph(codes: DataFrame) -> DataFrame:
-    """Edges (``u``, ``v``, ``score``) from each ``node`` to its nearest others, by NN-descent over ``code``."""
-    count = codes.count()
-    graph = _along_projection(codes, 0)
+    """Each ``node`` with its ``code`` and ``near``, the list of its nearest others, by NN-descent."""
+    news = _along_projection(codes, 0)
     for seed in range(1, PROJECTIONS):
-        graph = graph.unionAll(_along_projection(codes, seed))
-    graph = _lists(graph).withColumn("fresh", F.lit(True)).checkpoint(eager=True)
-    rank = F.row_number().over(W.partitionBy("u").orderBy(F.desc("score"), "v"))
+        news = news.unionAll(_along_projection(codes, seed))
+    graph = _merged(codes.withColumn("near", F.array().cast(_NEAR)), news, DEGREE)
+    count = graph.count()
     while True:
-        # A full list takes only what beats its last entry.
-        least = F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(-1.5)).cast("float").alias("least")
-        vectors = codes.withColumnRenamed("node", "to").join(graph.groupBy(F.col("u").alias("to")).agg(least), "to")
-        ends = _both_ways(graph)
-        moving = ends.where("fresh").select("at").distinct()  # elsewhere all pairs have been compared
-        members = ends.join(moving, "at", "left_semi").join(vectors, "to")
-        groups = members.groupBy("at").agg(F.collect_list(F.struct("to", "code", "least", "fresh")).alias("group"))
-        found = groups.select(F.explode(_compared(F.col("group"))).alias("e")).select("e.*", F.lit(True).alias("fresh"))
-        both = graph.withColumn("fresh", F.lit(False)).unionAll(found).groupBy("u", "v").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-        graph = both.withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank").checkpoint(eager=True)
-        if graph.where("fresh").count() <= LEAST_CHANGE * DEGREE * count:
+        graph = _merged(graph, _groups(graph).mapInArrow(_compare_members, f"node long, near {_NEAR}"), DEGREE)
+        if (graph.agg(F.sum(_fresh())).first()[0] or 0) <= LEAST_CHANGE * DEGREE * count:
             return graph
 
 
-def _scored(pairs: DataFrame, codes: DataFrame) -> DataFrame:
-    """``pairs`` (``at``, ``node``) with the cosine of their rounded vectors."""
+def _fresh() -> Column:
+    return F.size(F.filter("near", lambda e: e["fresh"]))
 
-    @F.arrow_udf("float")
-    def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)) if len(a) else [], pa.float32())
 
-    own = codes.select(F.col("node").alias("at"), F.col("code").alias("own"))
-    return pairs.join(codes, "node").join(own, "at").select("at", "node", cosine("own", "code").alias("score"))
+def _compare_with_query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each group that are closer to the query ``node`` than its ``least``."""
+    for batch in batches:
+        for at in range(0, len(batch), GROUPS_AT_ONCE):
+            part = batch.slice(at, GROUPS_AT_ONCE)
+            members = part["members"].flatten()
+            row = np.repeat(np.arange(len(part)), part["members"].value_lengths().to_numpy())
+            score = np.einsum("ij,ij->i", _matrix(part["code"])[row], _matrix(members.field("code")))
+            query, ids = part["node"].to_numpy(), members.field("node").to_numpy()
+            good = (score >= part["least"].to_numpy()[row]) & (query[row] != ids)
+            yield from _news(query, [(row[good], ids[good], score[good])])
 
 
-def search(starts: DataFrame, codes: DataFrame, graph: DataFrame) -> DataFrame:
-    """The best nodes (``at``, ``node``) found for each node ``at`` of ``starts``, itself included.
+def search(starts: DataFrame, graph: DataFrame) -> DataFrame:
+    """The best nodes found for each ``node`` of ``starts``, itself included: ``at``, ``node``.
 
-    Every round looks at the neighbours of the best BEAM nodes not looked at yet, until there are none.
+    A query begins with its own list. Every round looks at the neighbours of the best BEAM nodes not looked at
+    yet, until there are none.
     """
-    links = _both_ways(graph).select(F.col("at").alias("node"), F.col("to").alias("next")).checkpoint(eager=True)
-    seen = starts.select("at", F.col("at").alias("node"), F.lit(1.0).cast("float").alias("score"), F.lit(False).alias("done")).checkpoint(eager=True)
-    rank = F.row_number().over(W.partitionBy("at").orderBy(F.desc("score"), "node"))
-    while True:
-        fresh = seen.where("NOT done").select("at", "node").join(links, "node").select("at", F.col("next").alias("node")).distinct()
-        fresh = fresh.join(seen.select("at", "node"), ["at", "node"], "left_anti")
-        found = seen.withColumn("done", F.lit(True)).unionByName(_scored(fresh, codes).withColumn("done", F.lit(False)))
-        seen = found.withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank").checkpoint(eager=True)
-        if seen.where("NOT done").isEmpty():
-            return seen.select("at", "node")
+    links = _groups(graph).select(F.col("at").alias("via"), F.transform("members", lambda m: F.struct(m["node"].alias("node"), m["code"].alias("code"))).alias("members")).checkpoint(eager=True)
+    all_fresh = F.transform("near", lambda e: e.withField("fresh", F.lit(True)))
+    seen = graph.join(starts, "node", "left_semi").withColumn("near", all_fresh).checkpoint(eager=True)
+    least = F.when(F.size("near") >= BEAM, F.element_at("near", -1)["score"]).otherwise(F.lit(-1.5)).cast("float").alias("least")
+    while not seen.where(_fresh() > 0).isEmpty():
+        ahead = seen.select("node", "code", least, F.explode(F.filter("near", lambda e: e["fresh"])["node"]).alias("via"))
+        news = ahead.join(links, "via").select("node", "code", "least", "members").mapInArrow(_compare_with_query, f"node long, near {_NEAR}")
+        seen = _merged(seen, news, BEAM)
+    return seen.select(F.col("node").alias("at"), F.explode(F.array_append(F.col("near")["node"], F.col("node"))).alias("node"))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -195,7 +243,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     asked = asked.join(nodes.select("embedding", "node"), "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("at")).checkpoint(eager=True)
     codes = nodes.select("node", _rounded(F.col("embedding")).alias("code")).checkpoint(eager=True)
-    found = search(asked.select("at").distinct(), codes, neighbour_graph(codes))
+    found = search(asked.select(F.col("at").alias("node")).distinct(), neighbour_graph(codes))
 
     @F.arrow_udf("double")
     def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
