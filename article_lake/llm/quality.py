@@ -14,7 +14,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 #: Words of a passage that counts as repeated.
 PASSAGE = 8
-#: Sources of a language with fewer judged documents share one set of limits; with fewer together, none.
+#: A source of a language with fewer judged documents takes the limits of the whole language, and a language
+#: with fewer those of all documents.
 MIN_DOCS = 200
 #: A measure fails beyond the upper quartile by this many times the quartiles' distance ...
 SPREAD = 3.0
@@ -82,33 +83,33 @@ def _measures(counts: Column) -> dict[str, Column]:
 def adaptive_limits(counted: DataFrame) -> DataFrame:
     """The highest accepted value of each measure per ``lang`` and ``source``, from ``counts``.
 
-    Every task sums its rows up in quantile sketches, which are merged per language and source, and
-    again over the small sources of a language. Documents that fail the base rules have no say. Null
-    languages and sources are groups of their own. The result is stored, so later steps agree on it.
+    Every task sums its rows up in quantile sketches, which are merged per language and source, per language,
+    and over all. Each source takes the narrowest of these with enough documents; that over all always counts.
+    Documents that fail the base rules have no say. Null languages and sources are groups of their own. The
+    result is stored, so later steps agree on it.
     """
     judged = counted.where(~base_failed(F.col("counts")))
     sketches = judged.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(name) for name, m in _measures(F.col("counts")).items())
     )
-    pool = F.when(F.col("n") >= MIN_DOCS, F.struct("source"))  # null: the small sources together
-    merged = sketches.groupBy("lang", pool.alias("pool")).agg(
-        F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MARGINS)
-    )
+    none = F.lit(None).cast("string")
+    pools = [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)]
+    pool = F.explode(F.array(*(F.struct(F.lit(i).alias("width"), a.alias("lang"), b.alias("source")) for i, (a, b) in enumerate(pools))))
+    members = sketches.withColumn("pool", pool)
+    merged = members.groupBy("pool").agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MARGINS))
     limits = []
     for name, margin in MARGINS.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         limits.append((high + F.greatest(SPREAD * (high - low), F.lit(margin))).alias(name))
-    merged = merged.where(F.col("n") >= MIN_DOCS).select(F.col("lang").alias("of_lang"), F.col("pool").alias("of_pool"), F.struct(*limits).alias("limits"))
-    members = sketches.select("lang", "source", pool.alias("pool"))
-    found = members.join(merged, members["lang"].eqNullSafe(merged["of_lang"]) & members["pool"].eqNullSafe(merged["of_pool"]))
+    merged = merged.where((F.col("n") >= MIN_DOCS) | (F.col("pool.width") == len(pools) - 1)).select("pool", F.struct(*limits).alias("limits"))
+    found = members.select("lang", "source", "pool").join(merged, "pool").groupBy("lang", "source").agg(F.min_by("limits", "pool.width").alias("limits"))
     folder = run_folder(counted.sparkSession, "quality_limits")
     found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits").write.parquet(folder)
     return counted.sparkSession.read.parquet(folder)
 
 
 def judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
-    """``counted`` with ``kept``: it passes the base rules and every limit of its language and source.
-    A measure without a limit passes."""
+    """``counted`` with ``kept``: it passes the base rules and every limit of its language and source."""
     joined = counted.join(
         limits, counted["lang"].eqNullSafe(limits["of_lang"]) & counted["source"].eqNullSafe(limits["of_source"]), "left"
     )
