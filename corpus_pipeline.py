@@ -33,10 +33,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy_id"]), "left_anti")
+    """Of near-duplicates, keep the row with the smallest id, or any one of several; rows without an id come last.
+
+    Ids may be null or repeated, so rows are told apart by a key of their own, stored with them."""
+    folder = run_folder(spark, "keyed_documents")
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+    docs.select(F.monotonically_increasing_id().alias("key"), row).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key"))["key"]
+    kept = groups.join(ids, groups["doc_id"] == ids["key"]).groupBy("component_id").agg(first.alias("key")).select("key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

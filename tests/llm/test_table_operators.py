@@ -148,3 +148,14 @@ def test_pipeline_stages(spark, tables):
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert placed.select("doc_id").distinct().count() == docs.count()
     assert placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(200))
+
+    data = [(1, "a"), (None, "a"), (None, "b"), (2, "c"), (2, "d"), (3, "d"), (4, "c"), (5, "e"), (5, "e"), (None, "f"), (None, "f"), (6, "a")]
+    docs = spark.createDataFrame([(i, text(name), name) for i, name in data], "doc_id long, text string, key string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["key"], r["doc_id"]) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 2), ("d", 2), ("e", 5), ("f", None)]
