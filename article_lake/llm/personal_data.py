@@ -1,8 +1,9 @@
 """Personal data in texts: fixed formats, and what their contexts give away.
 
 Identifiers in a fixed format are the seeds. The words before them become patterns, and patterns and the
-identifiers they precede are scored in turns: a pattern counts for a kind if nearly all it precedes is of
-that kind, and an identifier of unknown format takes the kind of its patterns. Patterns that hold then mark
+identifiers they precede are scored in turns: a pattern counts for a kind if nearly all known identifiers it
+precedes are of that kind, and an identifier of unknown format takes the kind of its patterns. How many of those
+a pattern precedes doesn't matter, unless they can't be of the kind at all. Patterns that hold then mark
 such identifiers everywhere. All of it is built-in functions; texts are read once.
 """
 
@@ -27,7 +28,8 @@ PATTERNS = {
 }
 #: What an identifier in another format may look like: spelt-out addresses and long numbers.
 LOOSE = rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[({{] ?(?:at|AT) ?[\])}}] ?[A-Za-z0-9.-]+|(?<![0-9A-Za-z])[0-9(][0-9() ./-]{{5,}}[0-9](?![0-9A-Za-z])"
-#: A pattern holds with this many different identifiers of one kind, and this share of all it precedes.
+#: A pattern holds with this many different identifiers of one kind, and this share of all known
+#: ones it precedes and of unknown ones whose shape speaks against the kind.
 MIN_SEEDS = 8
 MIN_SHARE = 0.9
 
@@ -55,6 +57,16 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _fits(kind: str, value: Column) -> Column:
+    """Whether an identifier in another format may be of this kind, by its letters and digits."""
+    spelt, digits = value.rlike("[A-Za-z]"), F.length(F.regexp_replace(value, "[^0-9]", ""))
+    if kind == "email":
+        return spelt
+    if kind == "ip":
+        return value.rlike(r"^[^0-9A-Za-z]*[0-9]{1,3}(?:[^0-9A-Za-z]+[0-9]{1,3}){3}$")
+    return ~spelt & (digits.between(12, 19) if kind == "card" else digits.between(5, 15))
+
+
 def _located(text: Column, pattern: str, found: Column) -> Column:
     """Each match in ``found`` with its place and the two words before it, in lower case."""
     between = F.split(text, pattern, -1)
@@ -97,9 +109,10 @@ def context_patterns(instances: DataFrame) -> DataFrame:
     graph = instances.where("before != ''").groupBy("before", "value").agg(F.max("kind").alias("kind")).checkpoint(eager=True)
     held = 0
     while True:
-        sums = graph.groupBy("before").agg(F.count("*").alias("n"), *(F.count_if(F.col("kind") == k).alias(k) for k in KINDS))
-        best = F.array_max(F.array(*(F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS)))
-        patterns = sums.select("before", "n", best.alias("best")).where((F.col("best.n") >= MIN_SEEDS) & (F.col("best.n") >= MIN_SHARE * F.col("n")))
+        against = {k: F.count_if(F.col("kind").isNull() & ~_fits(k, F.col("value"))).alias(f"not_{k}") for k in KINDS}
+        sums = graph.groupBy("before").agg(F.count("kind").alias("n"), *(F.count_if(F.col("kind") == k).alias(k) for k in KINDS), *against.values())
+        best = F.array_max(F.array(*(F.struct(F.col(k).alias("n"), F.lit(k).alias("kind"), F.col(f"not_{k}").alias("against")) for k in KINDS)))
+        patterns = sums.select("before", "n", best.alias("best")).where((F.col("best.n") >= MIN_SEEDS) & (F.col("best.n") >= MIN_SHARE * (F.col("n") + F.col("best.against"))))
         patterns = patterns.select("before", F.col("best.kind").alias("kind")).checkpoint(eager=True)
         now = patterns.count()
         if now <= held:
