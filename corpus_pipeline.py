@@ -1,7 +1,7 @@
 """From stored documents to packed training sequences, in stages that each work on what is left.
 
 ``STAGES`` names the steps. Each takes ``(spark, docs, sf_dir)`` and returns documents again, the last one
-the places of their tokens in sequences. ``run`` stores the rows between stages in the shared folder of
+their tokens with the places in sequences. ``run`` stores the rows between stages in the shared folder of
 ``spark.checkpoint.dir``. Empty tables pass through, and extra columns stay until the last stage.
 """
 
@@ -54,9 +54,9 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``sequence_id`` and ``offset``."""
+    ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``."""
     pieces = packing.cut_documents(docs, default_path("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

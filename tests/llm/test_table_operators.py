@@ -148,6 +148,7 @@ def test_pipeline_stages(spark, tables):
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert placed.select("doc_id").distinct().count() == docs.count()
     assert placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
+    assert placed.where("octet_length(ids) = 4 * length").count() == placed.count()
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
