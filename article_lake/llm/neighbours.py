@@ -25,10 +25,8 @@ BEAM = 96
 PROJECTIONS = 8
 STRETCH = 512
 #: The descent ends when a round replaces less than this share of all neighbours.
-LEAST_CHANGE = 0.03
+LEAST_CHANGE = 0.01
 
-#: The best others in a group that each member is told of, in every round.
-SHARED = 4
 #: Groups unpacked together.
 GROUPS_AT_ONCE = 1000
 
@@ -163,7 +161,7 @@ def _groups(graph: DataFrame) -> DataFrame:
 
 
 def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs inside each group, one of them fresh, that are better than what the nodes have."""
+    """Pairs inside each group, one of them fresh, that are better than what the nodes have: as many for each as its list holds."""
     for batch in batches:
         for at in range(0, len(batch), GROUPS_AT_ONCE):
             lists = batch["members"].slice(at, GROUPS_AT_ONCE)
@@ -178,7 +176,7 @@ def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 close = part @ part.T
                 close[np.ix_(own, own)] = -2
                 close[ids[start:end, None] == ids[None, start:end]] = -2  # linked both ways: there twice
-                row, node, score = _closest(ids[start:end], close, least[start:end], SHARED)
+                row, node, score = _closest(ids[start:end], close, least[start:end], DEGREE)
                 found.append((start + row, node, score))
             yield from _news(ids, found)
 

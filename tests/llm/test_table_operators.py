@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -139,6 +140,15 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.where("false"), table, 5).count() == 0
 
 
+def test_members_of_a_group_learn_of_all_better_neighbours():
+    codes = np.random.default_rng(4).integers(1, 127, (12, 8)).astype(np.int8)
+    members = [{"node": i, "code": c.tobytes(), "least": -1.5, "fresh": True} for i, c in enumerate(codes)]
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("code", pa.binary()), ("least", pa.float32()), ("fresh", pa.bool_())]))
+    batch = pa.RecordBatch.from_arrays([pa.array([members], kind)], ["members"])
+    news = {r["node"]: {e["node"] for e in r["near"]} for out in neighbours._compare_members(iter([batch])) for r in out.to_pylist()}
+    assert news == {i: set(range(12)) - {i} for i in range(12)}
+
+
 def test_pipeline_stages(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
