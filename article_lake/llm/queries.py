@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from article_lake.llm import language, lines, neighbours, packing, personal_data, quality, secrets, simhash, token_store
+from article_lake.llm import language, lines, neighbours, packing, personal_data, phrases, pieces, quality, secrets, simhash, token_store, whitening
 from article_lake.llm.encoding import round_trip
 from article_lake.llm.tokens import default_path
 from article_lake.session import run_folder
@@ -104,3 +104,39 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = [F.size(_of_kinds("base", [k])).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     every = F.concat(*(F.array_sort(F.concat(_of_kinds("base", [k]), _of_kinds("more", [k]))) for k in personal_data.KINDS))
     return found.select("doc_id", *count, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(every).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all, whitened; numbers are taken in steps of 1/64."""
+    rows = whitening.finite_vectors(spark.read.parquet(os.path.join(sf_dir, "embeddings.parquet")), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("steps")
+    rows = rows.select("vec_id", steps)
+    model = whitening.fit_whitening(rows.select("steps"), most=16)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*map(F.lit, map(float, model.shares))).cast("array<double>")
+    found = rows.select("vec_id", whitening.whiten(F.col("steps"), model).alias("w"))
+    listed = found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened"))
+    return listed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(model.error).alias("identity_error"),
+    )
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those that occur 100 times or more."""
+    return phrases.collocations(_documents(spark, sf_dir), least=100, most=2000)
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document in SentencePiece ids and decode them again."""
+    path = default_path("piece_bpe_32k.model")
+    coded = _documents(spark, sf_dir).select("doc_id", pieces.encode_pieces(F.col("text"), path).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
