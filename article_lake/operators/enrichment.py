@@ -8,6 +8,7 @@ document frequencies, so they always aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_lake.functions.text import article_tokens, trim_ws
-from article_lake.policy import Enrichment
+from article_lake.policy import Enrichment, utc
 
 #: A name: two to four capitalised words joined by single spaces. A capitalisation rule, not a
 #: trained recogniser; no word boundary is needed before the first letter.
@@ -235,6 +236,27 @@ def extract_keywords(
     return out.withColumn("keywords", F.coalesce(F.col("keywords"), _empty()))
 
 
+def emerging_terms(articles: DataFrame, since: dt.datetime, until: dt.datetime, n: int = 20, min_letters: int = 4) -> DataFrame:
+    """The ``n`` terms that articles published in ``[since, until)`` use more than earlier ones do, by the
+    log-likelihood ratio of the two shares: ``rank``, ``term``, ``recent``, ``earlier`` (articles with the term)
+    and ``score``, rounded to 6 places. Without articles on both sides there is nothing to compare.
+    """
+    start, end = (F.lit(utc(t)).cast("timestamp") for t in (since, until))
+    rows = articles.where(F.col("published") < end).withColumn("_recent", F.col("published") >= start)
+    recents, earliers = rows.agg(F.count_if("_recent"), F.count_if(~F.col("_recent"))).first()
+    terms = F.array_distinct(F.filter(tokens_col(), lambda t: F.length(t) >= min_letters))
+    counts = rows.select("_recent", F.explode(terms).alias("term")).groupBy("term").agg(
+        F.count_if("_recent").alias("recent"), F.count_if(~F.col("_recent")).alias("earlier")
+    )
+    a, b, r, e = F.col("recent"), F.col("earlier"), F.lit(recents), F.lit(earliers)
+    share = (a + b) / F.lit(recents + earliers)
+    surplus = a * F.log(a / (r * share)) + F.when(b > 0, b * F.log(b / (e * share))).otherwise(0.0)
+    scored = counts.where((a * e > b * r) & (r > 0) & (e > 0)).withColumn("score", F.round(2 * surplus, 6))
+    order = [F.desc("score"), F.asc("term")]
+    top = scored.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "term", "recent", "earlier", "score")
+
+
 # All together -----------------------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from article_lake.functions import is_uuid, trim_ws
 from article_lake.policy import Retention, utc
 
 
@@ -90,3 +91,47 @@ def newest_then_greatest(columns: Sequence[str], first: str = "processing_timest
     This gives a total order, so picking one row per key is deterministic.
     """
     return newest_first(first) + newest_first(*[c for c in columns if c != first])
+
+
+def article_history(hot_log: DataFrame) -> DataFrame:
+    """The write log as versions with a validity period, from ``valid_from`` up to but without ``valid_to``.
+
+    A write without a time is the oldest, and valid since ever; the newest version has no end. Of writes of an
+    id at the same time only the last one counts. Neighbouring writes with equal content are one version, which
+    has the ``write_seq`` of the first of them.
+    """
+    content = [c for c in hot_log.columns if c not in ("write_seq", "processing_timestamp")]
+    last = Window.partitionBy("id", "processing_timestamp").orderBy(F.desc("write_seq"))
+    writes = hot_log.withColumn("_n", F.row_number().over(last)).where("_n = 1")
+    in_time = Window.partitionBy("id").orderBy(F.asc_nulls_first("processing_timestamp"))
+    same = F.struct(*content).eqNullSafe(F.lag(F.struct(*content)).over(in_time))
+    versions = writes.withColumn("_same", same).where("NOT _same")
+    ends = versions.withColumn("valid_to", F.lead("processing_timestamp").over(in_time))
+    return ends.select("write_seq", F.col("processing_timestamp").alias("valid_from"), "valid_to", *content)
+
+
+def as_of_time(history: DataFrame, time: dt.datetime) -> DataFrame:
+    """The versions of :func:`article_history` that were valid at ``time``."""
+    at = F.lit(utc(time)).cast("timestamp")
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+#: Where an article came from, the most trusted first.
+ORIGINS = ("hot", "archive", "legacy")
+
+
+def consolidate(stores: dict[str, DataFrame]) -> DataFrame:
+    """One row per article from several stores in the same layout, named as in ``ORIGINS``.
+
+    Ids are compared trimmed and in lower case; rows whose id is then no UUID are dropped. Each id keeps the row
+    with the newest processing time, then that of the most trusted store, then the greatest in its columns.
+    """
+    found = None
+    for trust, origin in enumerate(ORIGINS):
+        rows = stores[origin].withColumns({"origin": F.lit(origin), "_trust": F.lit(trust)})
+        found = rows if found is None else found.unionByName(rows)
+    found = found.withColumn("id", F.lower(trim_ws(F.col("id")))).where(is_uuid("id"))
+    columns = ("key", "title", "description", "author", "url", "published", "category", "language", "tags")
+    order = [*newest_first("processing_timestamp"), F.asc("_trust"), *newest_first(*columns, "content")]
+    return latest_by_key(found, "id", order).drop("_trust")

@@ -12,7 +12,7 @@ from article_lake.functions import normalize_category_col, parse_tags_col
 from article_lake.operators import ingest, lifecycle, serving
 from article_lake.plans import REPORT_DATE
 from article_lake.policy import Retention
-from article_lake.schemas import ARCHIVE, HOT_ROW
+from article_lake.schemas import ARCHIVE, HOT_ROW, MASTER
 from article_lake.session import run_folder, use_utc
 from article_lake.sources import sinks
 from article_lake.sources.tables import read_table
@@ -166,3 +166,22 @@ def rebuild_hot_from_archive(
     out = out or run_folder(spark, "rebuild_hot")
     rebuild_hot_rows(archive(spark, tables), as_of).write.mode("overwrite").parquet(out)
     return spark.read.schema(HOT_ROW).parquet(out)
+
+
+def consolidate_articles(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """One master table of all articles in the older layout, the archive and the hot table, written by
+    publication day and category and read back."""
+    from article_lake.plans.hot import current, legacy
+
+    out = out or run_folder(spark, "consolidate_articles")
+    none = F.lit(None).cast("string")
+    older = ingest.conform_legacy(legacy(spark, tables)).withColumn("key", F.col("source"))
+    stores = {
+        "hot": current(spark, tables).withColumn("content", none),
+        "archive": archive(spark, tables).withColumns({"tags": parse_tags_col("tags"), "content": none}),
+        "legacy": older,
+    }
+    layout = [f for f in MASTER.fieldNames() if f != "origin"]
+    listed = {name: rows.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))).select(*layout) for name, rows in stores.items()}
+    sinks.archive_append(lifecycle.consolidate(listed), out, "master")
+    return sinks.read_archive(spark, out, MASTER).drop(sinks.DAY)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from article_lake.functions import normalize_category_col
 from article_lake.operators import enrichment
+from article_lake.plans import REPORT_DATE
 from article_lake.plans.hot import current, hot_log
 from article_lake.plans.messages import top_n
 from article_lake.policy import Enrichment
@@ -105,3 +108,8 @@ def entity_cooccurrence(spark: SparkSession, tables: str, min_articles: int = 2)
     pairs = a.join(b, "write_seq").where(F.col("entity_a") < F.col("entity_b"))
     counts = pairs.groupBy("entity_a", "entity_b").agg(F.count(F.lit(1)).alias("articles"))
     return counts.where(F.col("articles") >= min_articles)
+
+
+def emerging_terms(spark: SparkSession, tables: str, as_of: dt.datetime = REPORT_DATE, days: int = 7, n: int = 20) -> DataFrame:
+    """The terms that current articles of the last ``days`` use unusually often, compared with earlier ones."""
+    return enrichment.emerging_terms(current(spark, tables), as_of - dt.timedelta(days=days), as_of, n)

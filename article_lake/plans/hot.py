@@ -94,6 +94,11 @@ def revision_history_stats(spark: SparkSession, tables: str) -> DataFrame:
     return stats.where("versions >= 2")
 
 
+def article_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every hot article with its validity period."""
+    return lifecycle.article_history(hot_log(spark, tables))
+
+
 def encode_json(spark: SparkSession, tables: str) -> DataFrame:
     """Current articles serialised back to the wire's JSON value."""
     return current(spark, tables).select("id", "key", encode_article_json().alias("value"))

@@ -14,7 +14,7 @@ from article_lake.plans import REPORT_DATE
 from article_lake.plans.messages import messages
 from article_lake.schemas import INGESTED
 from article_lake.session import checkpoint_root, run_folder
-from article_lake.sources import sinks
+from article_lake.sources import catalog, sinks
 
 BACKFILL = "backfill"
 
@@ -42,6 +42,15 @@ def batch_ingest(spark: SparkSession, tables: str, archive_path: str, as_of: dt.
     sinks.archive_append(ingested(messages(spark, tables), as_of), archive_path, BACKFILL)
 
 
+def append_topic_to_catalog(spark: SparkSession, tables: str, name: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Append the whole topic to the catalog's article table ``name``; returns that table.
+
+    The job refuses to start when the catalog has no such table."""
+    catalog.require_catalog_table(spark, name)
+    catalog.append_to_catalog(ingested(messages(spark, tables), as_of), name)
+    return catalog.read_catalog_archive(spark, name)
+
+
 def read_ingested(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive written by the ingest jobs, with ``published_day``. Every message has an offset; rows
     without one only hold an emptied directory's place."""

@@ -1,17 +1,22 @@
-"""Nightly reprocessing of one publication day of the archive."""
+"""Nightly work on the archive: taking in new messages, compaction and reprocessing of publication days."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from article_lake.functions import normalize_category_col, parse_tags_col
 from article_lake.operators import enrichment, ingest, lifecycle, serving
 from article_lake.plans.archive import archive
-from article_lake.policy import Enrichment, utc
+from article_lake.plans.messages import messages
+from article_lake.policy import UTC, Enrichment, utc
+from article_lake.schemas import INGESTED
 from article_lake.session import run_folder
+from article_lake.sources.live_archive import LiveArchive
 from article_lake.sources.tables import read_table
 
 #: Output columns of a reprocessed day.
@@ -74,3 +79,36 @@ def daily_reprocess(
     day = (utc(as_of) - dt.timedelta(days=1)).date()
     path = write_day(rows, out, day)
     return spark.read.parquet(path).select(*DAILY_COLUMNS)
+
+
+def take_in(archive_: LiveArchive, topic: DataFrame, before: dt.datetime, batch: str) -> None:
+    """Add the messages that arrived before ``before`` and are not in the archive yet, stamped with their
+    arrival. Repeated messages have positions of their own and stay."""
+    arrived = topic.where(F.col("timestamp") < F.lit(utc(before)).cast("timestamp"))
+    new = arrived.join(archive_.read().select("partition", "offset"), ["partition", "offset"], "left_anti")
+    rows = ingest.parse_messages(new, keep=("partition", "offset", "timestamp"))
+    archive_.append(ingest.stamp_processing_time(rows, F.col("timestamp")), batch)
+
+
+def run_night(spark: SparkSession, tables: str, archive_: LiveArchive, out: str, as_of: dt.datetime) -> None:
+    """One night's upkeep: take in new messages, compact the archive, and rewrite the output of the day before.
+
+    Every step leaves its result as it is when repeated, so a night that failed is simply run again."""
+    take_in(archive_, messages(spark, tables), as_of, f"night-{utc(as_of):%Y%m%dT%H%M%S}")
+    archive_.compact()
+    resources = (read_table(spark, tables, t) for t in ("sentiment_lexicon", "topic_taxonomy", "keyword_doc_freq"))
+    write_day(reprocess_day(archive_.read(), as_of, *resources), out, (utc(as_of) - dt.timedelta(days=1)).date())
+
+
+def nightly_maintenance(
+    spark: SparkSession,
+    tables: str,
+    nights: Sequence[dt.datetime] = (dt.datetime(2024, 1, 16, tzinfo=UTC), dt.datetime(2024, 1, 17, tzinfo=UTC)),
+    folder: str | None = None,
+) -> DataFrame:
+    """Run ``nights`` on an archive that starts empty; returns the reprocessed days."""
+    folder = folder or run_folder(spark, "nightly_maintenance")
+    archive_ = LiveArchive(spark, f"{folder}/archive", INGESTED)
+    for as_of in nights:
+        run_night(spark, tables, archive_, f"{folder}/days", as_of)
+    return spark.read.parquet(f"{folder}/days").select(F.col("published_day").cast("date"), *DAILY_COLUMNS)

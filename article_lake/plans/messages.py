@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from article_lake.functions import normalize_category_col, parse_tags_col
+from article_lake.functions import normalize_category_col, parse_tags_col, trim_ws
 from article_lake.operators import ingest, lifecycle
 from article_lake.plans import REPORT_DATE
 from article_lake.schemas import PAYLOAD_FIELDS
@@ -300,3 +300,38 @@ def rejection_trend_daily(spark: SparkSession, tables: str, require_uuid: bool =
     checked = ingest.validate_articles(rows, require_uuid).where(F.size("errors") > 0)
     exploded = checked.select(F.to_date("timestamp").alias("day"), F.explode("errors").alias("field"))
     return exploded.groupBy("day", "field").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+def source_duplicate_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source, its messages and how many of them repeat an earlier one byte for byte.
+
+    Of ``n`` equal messages ``n - 1`` are repeats; empty values never are. Values are compared by SHA-256, so
+    long ones are not shuffled."""
+    values = messages(spark, tables).select("key", F.sha2("value", 256).alias("value"), (F.octet_length("value") > 0).alias("filled"))
+    same = values.groupBy("key", "value", "filled").agg(F.count(F.lit(1)).alias("n"))
+    repeats = F.sum(F.when(F.col("filled"), F.col("n") - 1).otherwise(0))
+    rates = same.groupBy(F.col("key").cast("string").alias("key")).agg(F.sum("n").alias("messages"), repeats.alias("repeats"))
+    return rates.withColumn("repeat_share", F.col("repeats") / F.col("messages"))
+
+
+def hot_coverage_gap(spark: SparkSession, tables: str, as_of: dt.datetime = REPORT_DATE, days: int = 7) -> DataFrame:
+    """Messages that belong in the hot table at ``as_of`` although it has never held their article."""
+    due = lifecycle.hot_filter(parsed(spark, tables, ("partition", "offset", "timestamp")), as_of, days)
+    valid, _ = ingest.split_valid(due, require_uuid=True)
+    written = read_table(spark, tables, "hot_articles").select(F.lower("id").alias("id"))
+    missing = valid.withColumn("id", F.lower("id")).join(written, "id", "left_anti")
+    return missing.select("partition", "offset", "id", "key", "published", "timestamp")
+
+
+def syndication_flow(spark: SparkSession, tables: str) -> DataFrame:
+    """How many texts each source took over from the one that had them first, and how long it took on average.
+
+    A source delivers a description when it first sends it; ties for the first go to the smaller name. Texts are
+    compared by SHA-256."""
+    rows = parsed(spark, tables, ("timestamp",)).where(F.col("key").isNotNull() & (trim_ws(F.col("description")) != ""))
+    delivered = rows.groupBy(F.sha2("description", 256).alias("text"), "key").agg(F.min("timestamp").alias("at"))
+    first = delivered.groupBy("text").agg(F.min(F.struct("at", "key")).alias("first"), F.count(F.lit(1)).alias("sources")).where("sources > 1")
+    taken = delivered.join(first, "text").where("key != first.key")
+    lag = F.unix_micros("at") - F.unix_micros("first.at")
+    flows = taken.groupBy(F.col("first.key").alias("origin"), F.col("key").alias("follower")).agg(F.count(F.lit(1)).alias("texts"), F.sum(lag).alias("lag"))
+    return flows.select("origin", "follower", "texts", (F.col("lag") / F.col("texts") / 1_000_000).alias("mean_lag_seconds"))

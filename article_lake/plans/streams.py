@@ -5,19 +5,29 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from article_lake import settings as from_settings
 from article_lake.plans import REPORT_DATE
 from article_lake.plans.ingest_jobs import read_ingested
-from article_lake.schemas import INGESTED
+from article_lake.schemas import ENRICHMENT, HOT_ROW, INGESTED
 from article_lake.session import run_folder, use_utc
 from article_lake.sources import sinks
 from article_lake.sources.tables import read_table, table_path
 from article_lake.sources.topic import TopicSource
 from article_lake.streaming import aggregates
 from article_lake.streaming import enrich as stream_enrich
-from article_lake.streaming.ingest import IngestPolicy, IngestSinks, await_stream, read_hot_table, start_ingest
+from article_lake.streaming.ingest import (
+    HotEnrichment,
+    IngestPolicy,
+    IngestSinks,
+    await_stream,
+    read_hot_table,
+    start_ingest,
+)
 
 
 def topic_source(tables: str, max_files: int | None = None) -> TopicSource:
@@ -25,20 +35,35 @@ def topic_source(tables: str, max_files: int | None = None) -> TopicSource:
     return TopicSource(path=table_path(tables, "news_messages"), max_per_trigger=max_files)
 
 
+#: A week in the hot table, and every enricher on.
+LIVE_SETTINGS = {
+    "retention": {"hot_data_days": 7},
+    "enrichment": {"enabled": True, "entities": True, "sentiment": True, "topics": True, "keywords": True},
+}
+
+
 def _folders(spark: SparkSession, job: str) -> dict[str, str]:
     root = run_folder(spark, job)
     return {name: os.path.join(root, name) for name in ("archive", "snapshot", "hot", "metrics", "out", "checkpoint")}
 
 
-def run_ingest(spark: SparkSession, tables: str, job: str, as_of: dt.datetime | None = None) -> dict[str, str]:
-    """Run the live ingest job with all sinks over the stored topic; returns the sink paths."""
+def run_ingest(
+    spark: SparkSession, tables: str, job: str, as_of: dt.datetime | None = None, settings: Mapping[str, Any] | None = None
+) -> dict[str, str]:
+    """Run the live ingest job with all sinks over the stored topic; returns the sink paths.
+
+    ``settings`` gives the hot window and switches enrichment of the hot table on."""
     use_utc(spark)
     paths = _folders(spark, job)
     sinks.create_archive(spark, paths["archive"], INGESTED)
     targets = IngestSinks(
         archive=paths["archive"], snapshot=paths["snapshot"], hot=paths["hot"], metrics=paths["metrics"]
     )
-    query = start_ingest(spark, topic_source(tables), targets, paths["checkpoint"], IngestPolicy(as_of=as_of))
+    policy = IngestPolicy(retention=from_settings.retention(settings or {}), as_of=as_of)
+    enriched = settings and HotEnrichment(
+        from_settings.enrichment(settings), *(read_table(spark, tables, t) for t in ("sentiment_lexicon", "topic_taxonomy", "keyword_doc_freq"))
+    )
+    query = start_ingest(spark, topic_source(tables), targets, paths["checkpoint"], policy, enriched=enriched or None)
     await_stream(query)
     return paths
 
@@ -58,6 +83,14 @@ def stream_hot_upsert(spark: SparkSession, tables: str, as_of: dt.datetime = REP
     )
 
 
+def live_job_from_settings(
+    spark: SparkSession, tables: str, settings: Mapping[str, Any] = LIVE_SETTINGS, as_of: dt.datetime = REPORT_DATE
+) -> DataFrame:
+    """The enriched hot table after streaming the whole topic through the live job that ``settings`` describe."""
+    paths = run_ingest(spark, tables, "live_job", as_of, settings)
+    return read_hot_table(spark, paths["hot"], enriched=True).select(*HOT_ROW.fieldNames(), *ENRICHMENT.fieldNames())
+
+
 def stream_batch_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The metrics table of the live job: one row per non-empty micro-batch."""
     paths = run_ingest(spark, tables, "stream_metrics")

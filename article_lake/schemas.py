@@ -75,6 +75,9 @@ HOT_ROW = T.StructType([
     T.StructField("processing_timestamp", T.TimestampType()),
 ])
 
+#: A row of the master table of all stores.
+MASTER = T.StructType(HOT_ROW.fields + [T.StructField("content", T.StringType()), T.StructField("origin", T.StringType())])
+
 #: A row of the live job's hot table: the hot row with its arrival time and message position.
 HOT_ARRIVAL = T.StructType(HOT_ROW.fields + [
     T.StructField("timestamp", T.TimestampType()),
@@ -106,6 +109,9 @@ ENRICHMENT = T.StructType([
     T.StructField("readability_score", T.DoubleType()),
 ])
 
+#: A row of the live job's hot table with its enrichment.
+ENRICHED_ARRIVAL = T.StructType(HOT_ARRIVAL.fields + ENRICHMENT.fields)
+
 #: One row of the storage-metrics table.
 STORAGE_METRICS = T.StructType([
     T.StructField("total_articles", T.LongType()),

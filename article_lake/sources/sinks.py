@@ -24,6 +24,10 @@ DAY, CATEGORY_DIR, BATCH = "published_day", "category_dir", "ingest_batch"
 EMPTY_CATEGORY, CATEGORY_CHARS, COMPACTED = "(empty)", 50, "compacted"
 
 
+#: Lookups by id skip the parts of a file whose Bloom filter does not know the id.
+LOOKUP_BY_ID = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 class MissingTable(RuntimeError):
     """The target table does not exist."""
 
@@ -95,6 +99,7 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
         .drop("_index", "_file")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
+        .options(**LOOKUP_BY_ID)
         .partitionBy(DAY, CATEGORY_DIR, BATCH)
         .parquet(path)
     )
@@ -110,6 +115,7 @@ def append_batch(rows: DataFrame, path: str, batch: str, fmt: str = "parquet") -
     (
         rows.withColumn("batch", F.lit(batch))
         .write.format(fmt)
+        .options(**(LOOKUP_BY_ID if "id" in rows.columns else {}))
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")

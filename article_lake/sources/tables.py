@@ -32,3 +32,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     fs = hadoop_path.getFileSystem(conf)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def complete_folders(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Names of the folders in ``path`` that a finished job wrote, or in which one wrote the folder ``inside``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [entry.getPath().getName() for entry in fs.listStatus(root)] if fs.exists(root) else []
+    return [name for name in names if fs.exists(hadoop.Path("/".join(filter(None, [path, name, inside, "_SUCCESS"]))))]

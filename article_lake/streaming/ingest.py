@@ -8,14 +8,14 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from article_lake.functions import parse_tags_col
-from article_lake.operators import ingest, lifecycle, metrics
-from article_lake.policy import UTC, Retention, utc
-from article_lake.schemas import HOT_ARRIVAL, INGESTED
+from article_lake.operators import enrichment, ingest, lifecycle, metrics
+from article_lake.policy import UTC, Enrichment, Retention, utc
+from article_lake.schemas import ENRICHED_ARRIVAL, HOT_ARRIVAL, INGESTED
 from article_lake.sources import sinks
 from article_lake.sources.topic import TopicSource, read_stream
 
@@ -46,6 +46,17 @@ class IngestPolicy:
     require_uuid: bool = False
 
 
+@dataclass(frozen=True)
+class HotEnrichment:
+    """Enrichment of rows on their way into the hot table: the switches and the tables that enrichers need.
+    Keyword frequencies come from ``doc_freq``, so a row's result does not depend on its batch."""
+
+    flags: Enrichment
+    lexicon: DataFrame
+    taxonomy: DataFrame
+    doc_freq: DataFrame
+
+
 def parse_stream(stream: DataFrame) -> DataFrame:
     """Decode and parse the stream; keeps the message position and the broker time."""
     return ingest.parse_messages(stream, keep=("partition", "offset", "timestamp"))
@@ -56,12 +67,13 @@ def stream_label(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
-def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
+def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str, enriched: HotEnrichment | None = None):
     """The ``foreachBatch`` function of the ingest job.
 
     For a non-empty batch: stamp the processing time, append every row to the archive,
-    replace the snapshot, upsert hot rows, and record counts. An empty batch writes nothing.
-    A write error is raised, so the batch is retried rather than lost.
+    replace the snapshot, enrich hot rows if asked to, upsert them, and record counts, which the
+    archive write yields. An empty batch writes nothing. A write error is raised, so the batch is
+    retried rather than lost.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -81,20 +93,25 @@ def route_batches(sinks_: IngestSinks, policy: IngestPolicy, label: str):
                     rejected = checked.where(~F.col("valid")).drop("valid")
                     sinks.append_batch(rejected, sinks_.quarantine, tag)
                 archived = checked.where("valid").drop("valid", "errors")
-            sinks.archive_append(archived.select(*INGESTED.fieldNames()), sinks_.archive, tag)
-            if sinks_.snapshot:
-                sinks.snapshot_overwrite(archived.drop("timestamp"), sinks_.snapshot, sinks_.snapshot_format)
             hot = lifecycle.is_hot(as_of, policy.retention.hot_days)
             entry = (F.size(ingest.validation_errors(require_uuid=True)) == 0) & hot
+            seen = Observation()
+            counted = archived.observe(seen, F.count(F.lit(1)).alias("total"), F.count_if(entry if sinks_.hot else hot).alias("hot"))
+            sinks.archive_append(counted.select(*INGESTED.fieldNames()), sinks_.archive, tag)
+            if sinks_.snapshot:
+                sinks.snapshot_overwrite(archived.drop("timestamp"), sinks_.snapshot, sinks_.snapshot_format)
             if sinks_.hot:
                 hot_rows = rows.where(entry).withColumn("id", F.lower("id")).withColumn("tags", parse_tags_col("tags"))
-                sinks.hot_upsert(hot_rows.select(*HOT_ARRIVAL.fieldNames()), sinks_.hot, tag)
-            counts = metrics.batch_counts(archived, entry if sinks_.hot else hot).first()
-            log.info("batch %s: %s rows, %s hot", batch_id, counts["total"], counts["hot"])
+                columns = HOT_ARRIVAL
+                if enriched:
+                    columns, key = ENRICHED_ARRIVAL, ("partition", "offset")
+                    hot_rows = enrichment.enrich(hot_rows, enriched.lexicon, enriched.taxonomy, key, enriched.flags, enriched.doc_freq)
+                sinks.hot_upsert(hot_rows.select(*columns.fieldNames()), sinks_.hot, tag)
+            total, hot_n = (seen.get.get(name) or 0 for name in ("total", "hot"))
+            log.info("batch %s: %s rows, %s hot", batch_id, total, hot_n)
             if sinks_.metrics:
                 elapsed = (time.perf_counter() - started) * 1000.0
-                hot_n = counts["hot"]
-                row = metrics.storage_metrics(counts["total"], hot_n, counts["total"], now, elapsed, batch.sparkSession)
+                row = metrics.storage_metrics(total, hot_n, total, now, elapsed, batch.sparkSession)
                 sinks.append_batch(row.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sinks_.metrics, tag)
         finally:
             rows.unpersist()
@@ -115,6 +132,7 @@ def start_ingest(
     policy: IngestPolicy = IngestPolicy(),
     trigger: dict | None = None,
     name: str = "news_ingest",
+    enriched: HotEnrichment | None = None,
 ) -> StreamingQuery:
     """Start the ingest job. Refuses to start when the archive table is missing.
 
@@ -126,7 +144,7 @@ def start_ingest(
     writer = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(route_batches(sinks_, policy, stream_label(checkpoint)))
+        .foreachBatch(route_batches(sinks_, policy, stream_label(checkpoint), enriched))
     )
     return run_stream(writer, trigger)
 
@@ -147,6 +165,6 @@ def await_stream(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_hot_table(spark: SparkSession, path: str) -> DataFrame:
-    """The hot table as it stands: per id, the row of the newest arrival."""
-    return sinks.hot_scan(spark, path)
+def read_hot_table(spark: SparkSession, path: str, enriched: bool = False) -> DataFrame:
+    """The hot table as it stands: per id, the row of the newest arrival, with its enrichment if asked for."""
+    return sinks.hot_scan(spark, path, schema=ENRICHED_ARRIVAL if enriched else HOT_ARRIVAL)
