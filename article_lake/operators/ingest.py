@@ -15,6 +15,12 @@ from article_lake.schemas import PAYLOAD, PAYLOAD_FIELDS, REQUIRED_FIELDS
 #: Options for reading message values.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
+#: The usual form of a time, read without further checks.
+USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?$"
+
+#: What the text of a JSON number looks like.
+NUMBER_TEXT = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+
 #: Times as text: a date, or a date and time with optional seconds, fraction and offset.
 TIME_TEXT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?( ?[+-]\d\d:?\d\d|Z)?)?$"
 
@@ -32,30 +38,37 @@ def decode_kv(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset
 PAYLOAD_COLUMN = "_payload"
 
 
-def read_time(value: Column) -> Column:
-    """A JSON value (variant) as a time: text in one of the forms of ``TIME_TEXT``, without an offset in UTC,
-    or a number of seconds since 1970. Anything else, and a number out of range, gives null."""
-    kind = F.schema_of_variant(value)
-    text = F.trim(F.try_variant_get(value, "$", "string"))
-    timed = F.regexp_replace(text, r"^(.{11}\d\d:\d\d)(?!:)", "$1:00")
+def read_time(value: Column, name: str, text: Column) -> Column:
+    """The field ``name`` of the JSON object ``value`` as a time: text in one of the forms of ``TIME_TEXT``, without
+    an offset in UTC, or a number of seconds since 1970. Anything else, and a number out of range, gives null.
+
+    ``text`` is the field as text. A number and the same number in quotes look alike there, so for these the
+    object is read again.
+    """
+    found = F.from_json(value, T.StructType([T.StructField(name, T.VariantType())]), JSON_OPTIONS)[name]
+    micros = (F.try_variant_get(found, "$", "decimal(20,6)") * 1_000_000).try_cast("bigint")
+    number = F.when(F.schema_of_variant(found) != "STRING", F.timestamp_micros(micros))
+    trimmed = F.trim(text)
+    timed = F.regexp_replace(trimmed, r"^(.{11}\d\d:\d\d)(?!:)", "$1:00")
     full = (
-        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(r"(Z|[+-]\d\d:?\d\d)$"), timed)
+        F.when(F.length(trimmed) == 10, F.concat(trimmed, F.lit("T00:00:00Z")))
+        .when(trimmed.rlike(r"(Z|[+-]\d\d:?\d\d)$"), timed)
         .otherwise(F.concat(timed, F.lit("Z")))
     )
-    micros = (F.try_variant_get(value, "$", "decimal(20,6)") * 1_000_000).try_cast("bigint")
-    return F.when((kind == "STRING") & text.rlike(TIME_TEXT), full.try_cast("timestamp")).when(
-        kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.timestamp_micros(micros)
+    return (
+        F.when(text.rlike(USUAL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(NUMBER_TEXT), number)
+        .when(trimmed.rlike(TIME_TEXT), full.try_cast("timestamp"))
     )
 
 
 def _read_objects(decoded: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``_object``: the fields of ``value``, times still as variants; null unless it is one JSON object.
+    """Add ``_object``: the fields of ``value``, times still as text; null unless it is one JSON object.
 
     The value is read as the first entry of a list that ends in a null, so text behind the object shows.
     Filters on the fields cannot pass the one-row explode, so each value is parsed once.
     """
-    fields = [T.StructField(f.name, T.VariantType() if _is_time(f) else f.dataType) for f in schema.fields]
+    fields = [T.StructField(f.name, T.StringType() if _is_time(f) else f.dataType) for f in schema.fields]
     listed = F.concat(F.lit("["), F.col("value"), F.lit(",null]"))
     parsed = F.from_json(listed, T.ArrayType(T.StructType(fields)), JSON_OPTIONS)
     rows = decoded.select("*", F.explode(F.array(parsed)).alias("_list"))
@@ -70,8 +83,8 @@ def _unreadable_time(schema: T.StructType) -> Column:
     """Whether a time field of ``_object`` is present, not null and unreadable."""
     bad = F.lit(False)
     for name in (f.name for f in schema.fields if _is_time(f)):
-        value = F.col("_object")[name]
-        bad = bad | (value.isNotNull() & ~F.is_variant_null(value) & read_time(value).isNull())
+        text = F.col("_object")[name]
+        bad = bad | (text.isNotNull() & read_time(F.col("value"), name, text).isNull())
     return bad
 
 
@@ -84,7 +97,7 @@ def parse_json(decoded: DataFrame, schema: T.StructType = PAYLOAD, corrupt_colum
     """
     others = [c for c in decoded.columns if c != "value"]
     item = F.col("_object")
-    fields = [(read_time(item[f.name]) if _is_time(f) else item[f.name]).alias(f.name) for f in schema.fields]
+    fields = [(read_time(F.col("value"), f.name, item[f.name]) if _is_time(f) else item[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_column:
         corrupt = item.isNull() | _unreadable_time(schema)
         fields.append(F.when(corrupt, F.col("value")).alias(corrupt_column))
