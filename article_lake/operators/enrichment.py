@@ -1,15 +1,13 @@
 """Enrichers: entities, sentiment, topics, keywords and readability, all with built-in functions.
 
-Small resources (a lexicon, a taxonomy) are checked for size and then compiled into the row
-projection as hash-set membership tests, so scoring needs no shuffle and no join. Resources
-beyond that size go through an exploded, broadcast-or-shuffle join instead. Keywords need
-document frequencies, so they always aggregate.
+Names and readability come from the row alone. Sentiment, topics and keywords look terms up in tables of any
+size: an article's terms are counted once, joined with all tables that are asked for, and brought back to the
+article together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,14 +26,6 @@ VOWEL_RUN = "[aeiouyàâäáéèêëíîïóôöúùûü]+"
 #: Sentence ends for the readability score.
 SENTENCE_END = "[.!?]+"
 
-#: Largest resource compiled into the projection; bigger ones are joined.
-MAX_INLINE_TERMS = 50_000
-
-#: Most distinct labels (weights or topics) compiled into the projection.
-MAX_INLINE_LABELS = 64
-
-
-
 def _empty() -> Column:
     """An empty list of strings."""
     return F.array().cast("array<string>")
@@ -96,144 +86,88 @@ def clean_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.select("topic", F.lower(trim_ws("term")).alias("term")).distinct()
 
 
-def _inline_groups(resource: DataFrame, label: str) -> dict | None:
-    """``{label: [terms]}`` when the resource is small enough to compile, else ``None``.
-
-    The size is checked on the cluster before anything is collected.
-    """
-    sizes = resource.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("labels")).first()
-    if sizes["n"] > MAX_INLINE_TERMS or sizes["labels"] > MAX_INLINE_LABELS:
-        return None
-    groups: dict = defaultdict(list)
-    for row in resource.collect():
-        groups[row[label]].append(row["term"])
-    return dict(groups)
-
-
-def _hits(tokens: Column, terms: Sequence[str]) -> Column:
-    """How many tokens are among ``terms``; the list becomes a hash-set test."""
-    return F.size(F.filter(tokens, lambda t: t.isin(*terms)))
-
-
-# Sentiment --------------------------------------------------------------------------------
-
-
-def _label(score: Column, tokens: Column) -> Column:
-    return (
-        F.when(F.size(tokens) == 0, F.lit(None).cast("string"))
-        .when(score > 0, F.lit("positive"))
-        .when(score < 0, F.lit("negative"))
-        .otherwise(F.lit("neutral"))
-    )
-
-
-def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``score`` (sum of lexicon weights over the tokens) and ``sentiment``.
-
-    Both are null for an article without tokens. ``key`` must identify a row uniquely; it is
-    only used when the lexicon is too large to compile.
-    """
-    lex = clean_lexicon(lexicon)
-    groups = _inline_groups(lex, "weight")
-    rows = articles.withColumn("_tokens", tokens_col())
-    tokens = F.col("_tokens")
-    if groups is not None:
-        score = F.lit(0).cast("bigint")
-        for weight, terms in groups.items():
-            if weight:
-                score = score + F.lit(int(weight)) * _hits(tokens, terms)
-        score = F.when(F.size(tokens) > 0, score)
-        out = rows.withColumn("score", score)
-    else:
-        exploded = rows.select(*key, F.explode(tokens).alias("term"))
-        sums = exploded.join(lex, "term").groupBy(*key).agg(F.sum("weight").alias("_sum"))
-        out = rows.join(sums, list(key), "left").select(*rows.columns, "_sum")
-        out = out.withColumn("score", F.when(F.size(tokens) > 0, F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint")))
-    return out.withColumn("sentiment", _label(F.col("score"), tokens)).drop("_sum", "_tokens")
-
-
-# Topics -----------------------------------------------------------------------------------
-
-
-def _rank_topics(scored: Column, k: int) -> Column:
-    """From an array of ``(hits, topic)`` structs, the ``k`` topics with most hits, then by name."""
-    kept = F.filter(scored, lambda s: s["hits"] > 0)
-    ordered = F.array_sort(F.transform(kept, lambda s: F.struct((-s["hits"]).alias("neg"), s["topic"].alias("topic"))))
-    return F.transform(F.slice(ordered, 1, k), lambda s: s["topic"])
+# Terms ------------------------------------------------------------------------------------
 
 
-def assign_topics(articles: DataFrame, taxonomy: DataFrame, key: Sequence[str], k: int = 3) -> DataFrame:
-    """Add ``topics``: up to ``k`` taxonomy topics with token hits, most hits first."""
-    tax = clean_taxonomy(taxonomy)
-    groups = _inline_groups(tax, "topic")
-    articles = articles.withColumn("_tokens", tokens_col())
-    tokens = F.col("_tokens")
-    if groups is not None:
-        scored = F.array(
-            *[F.struct(_hits(tokens, terms).alias("hits"), F.lit(topic).alias("topic")) for topic, terms in sorted(groups.items())]
-        ) if groups else F.array().cast("array<struct<hits:int,topic:string>>")
-        return articles.withColumn("topics", F.coalesce(_rank_topics(scored, k), _empty())).drop("_tokens")
-    exploded = articles.select(*key, F.explode(tokens).alias("term"))
-    hits = exploded.join(tax, "term").groupBy(*key, "topic").agg(F.count(F.lit(1)).alias("hits"))
-    w = Window.partitionBy(*key).orderBy(F.desc("hits"), F.asc("topic"))
-    top = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    lists = top.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_r", "topic"))).alias("_t"))
-    out = articles.join(lists, list(key), "left").select(*articles.columns, "_t")
-    return out.withColumn("topics", F.coalesce(F.transform("_t", lambda s: s["topic"]), _empty())).drop("_t", "_tokens")
-
-
-# Keywords ---------------------------------------------------------------------------------
-
-
-def term_counts(articles: DataFrame, key: Sequence[str], min_letters: int = 4) -> DataFrame:
-    """``(key, term, tf)``: occurrences of every term of ``min_letters`` or more letters."""
-    terms = F.filter(tokens_col(), lambda t: F.length(t) >= min_letters)
-    exploded = articles.select(*key, F.explode(terms).alias("term"))
+def term_counts(articles: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``(key, term, tf)``: how often each token occurs in each article."""
+    exploded = articles.select(*key, F.explode(tokens_col()).alias("term"))
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def corpus_doc_freq(counts: DataFrame) -> DataFrame:
-    """``(term, docs)`` over the rows of ``counts`` themselves."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
+def _rank_topics(hits: Column, k: int) -> Column:
+    """From an array of ``(topic, tf)`` structs, the ``k`` topics with most hits, then by name."""
 
+    def total(topic: Column) -> Column:
+        own = F.filter(hits, lambda h: h["topic"] == topic)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda sum_, h: sum_ + h["tf"])
 
-def top_keywords(counts: DataFrame, doc_freq: DataFrame, n_docs: Column, key: Sequence[str], k: int = 5) -> DataFrame:
-    """``(key, keywords)``: the ``k`` best terms by ``round(tf * ln((N + 1) / (df + 1)), 6)``.
+    ordered = F.array_sort(F.transform(F.array_distinct(hits["topic"]), lambda t: F.struct((-total(t)).alias("neg"), t.alias("topic"))))
+    return F.slice(ordered, 1, k)["topic"]
 
-    Ties go by term. Terms absent from ``doc_freq`` have ``df = 0``.
-    """
-    scored = counts.join(doc_freq, "term", "left").withColumn(
-        "_score",
-        F.round(F.col("tf") * F.log((n_docs + 1) / (F.coalesce(F.col("docs"), F.lit(0)) + 1)), 6),
-    )
-    w = Window.partitionBy(*key).orderBy(F.desc("_score"), F.asc("term"))
-    top = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    lists = top.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_k"))
-    return lists.select(*key, F.transform("_k", lambda s: s["term"]).alias("keywords"))
 
-
-def extract_keywords(
+def add_term_features(
     articles: DataFrame,
     key: Sequence[str],
-    k: int = 5,
+    lexicon: DataFrame | None = None,
+    taxonomy: DataFrame | None = None,
+    n_topics: int = 3,
+    n_keywords: int = 0,
     doc_freq: DataFrame | None = None,
+    min_letters: int = 4,
 ) -> DataFrame:
-    """Add ``keywords``: each row's ``k`` most distinctive terms by smoothed TF-IDF.
+    """Add what the terms of each article give: ``score`` and ``sentiment`` with a ``lexicon``, ``topics`` with a
+    ``taxonomy``, and ``keywords`` if ``n_keywords`` are wanted. ``key`` must identify a row.
 
-    Without ``doc_freq``, frequencies and N come from ``articles`` themselves. A stream passes
-    a fixed ``doc_freq(term, docs, corpus_docs)`` table instead, so results do not depend on
-    how the rows are batched.
+    Keywords are the terms of ``min_letters`` or more letters with the best ``round(tf * ln((N + 1) / (df + 1)), 6)``,
+    ties by term. ``df`` and ``N`` come from ``doc_freq(term, docs, corpus_docs)``, where absent terms count as 0, or
+    without it from ``articles`` themselves.
     """
     counts = term_counts(articles, key)
-    if doc_freq is None:
-        freq = corpus_doc_freq(counts)
-        n_docs = articles.select(F.count(F.lit(1))).scalar()
-    else:
-        freq = doc_freq.select("term", F.col("docs").cast("bigint").alias("docs"))
-        n_docs = doc_freq.select(F.max("corpus_docs")).scalar()
-    lists = top_keywords(counts, freq, n_docs, key, k)
-    out = articles.join(lists, list(key), "left").select(*articles.columns, "keywords")
-    return out.withColumn("keywords", F.coalesce(F.col("keywords"), _empty()))
+    rows, found, columns = counts, [], {}
+    if lexicon is not None:
+        rows = rows.join(clean_lexicon(lexicon), "term", "left")
+        found.append(F.coalesce(F.sum(F.col("tf") * F.col("weight")), F.lit(0)).alias("_score"))
+        score = F.col("_score")  # null without any token
+        label = F.when(score > 0, F.lit("positive")).when(score < 0, F.lit("negative")).when(score == 0, F.lit("neutral"))
+        columns |= {"score": score, "sentiment": label}
+    if taxonomy is not None:
+        rows = rows.join(clean_taxonomy(taxonomy).groupBy("term").agg(F.collect_list("topic").alias("_topics")), "term", "left")
+        hits = F.transform("_topics", lambda t: F.struct(t.alias("topic"), F.col("tf").alias("tf")))
+        found.append(F.flatten(F.collect_list(hits)).alias("_hits"))
+        columns["topics"] = F.coalesce(_rank_topics(F.col("_hits"), n_topics), _empty())
+    if n_keywords:
+        if doc_freq is None:
+            freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
+            n_docs = articles.select(F.count(F.lit(1))).scalar()
+        else:
+            freq = doc_freq.select("term", F.col("docs").cast("bigint").alias("docs"))
+            n_docs = doc_freq.select(F.max("corpus_docs")).scalar()
+        rows = rows.join(freq, "term", "left").withColumn("_n", n_docs)
+        weight = F.round(F.col("tf") * F.log((F.col("_n") + 1) / (F.coalesce("docs", F.lit(0)) + 1)), 6)
+        words = F.collect_list(F.when(F.length("term") >= min_letters, F.struct((-weight).alias("neg"), "term")))
+        found.append(F.slice(F.array_sort(words), 1, n_keywords)["term"].alias("_words"))
+        columns["keywords"] = F.coalesce(F.col("_words"), _empty())
+    if not found:
+        return articles
+    joined = articles.join(rows.groupBy(*key).agg(*found), list(key), "left")
+    return joined.select(*articles.columns, *(value.alias(name) for name, value in columns.items()))
+
+
+def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``score`` (sum of lexicon weights over the tokens) and ``sentiment``; both are null without tokens."""
+    return add_term_features(articles, key, lexicon=lexicon)
+
+
+def assign_topics(articles: DataFrame, taxonomy: DataFrame, key: Sequence[str], k: int = 3) -> DataFrame:
+    """Add ``topics``: up to ``k`` taxonomy topics with token hits, most hits first."""
+    return add_term_features(articles, key, taxonomy=taxonomy, n_topics=k)
+
+
+def extract_keywords(articles: DataFrame, key: Sequence[str], k: int = 5, doc_freq: DataFrame | None = None) -> DataFrame:
+    """Add ``keywords``: each row's ``k`` most distinctive terms by smoothed TF-IDF. A stream passes a fixed
+    ``doc_freq``, so results do not depend on how the rows are batched."""
+    return add_term_features(articles, key, n_keywords=k, doc_freq=doc_freq)
 
 
 def emerging_terms(articles: DataFrame, since: dt.datetime, until: dt.datetime, n: int = 20, min_letters: int = 4) -> DataFrame:
@@ -274,19 +208,20 @@ def enrich(
     empty list or null. The row count is kept.
     """
     on = flags.enabled
-    out = articles
-    out = out.withColumn("entities", entities_col() if on and flags.entities else _empty())
-    if on and flags.sentiment:
-        out = score_sentiment(out, lexicon, key).drop("score")
-    else:
-        out = out.withColumn("sentiment", F.lit(None).cast("string"))
-    if on and flags.topics:
-        out = assign_topics(out, taxonomy, key, flags.topics_per_article)
-    else:
-        out = out.withColumn("topics", _empty())
-    if on and flags.keywords:
-        out = extract_keywords(out, key, flags.keywords_per_article, doc_freq)
-    else:
-        out = out.withColumn("keywords", _empty())
-    return out.withColumn("readability_score", readability_col() if on else F.lit(None).cast("double"))
-
+    out = add_term_features(
+        articles,
+        key,
+        lexicon if on and flags.sentiment else None,
+        taxonomy if on and flags.topics else None,
+        flags.topics_per_article,
+        flags.keywords_per_article if on and flags.keywords else 0,
+        doc_freq,
+    )
+    own = {
+        "entities": entities_col() if on and flags.entities else _empty(),
+        "sentiment": F.col("sentiment") if on and flags.sentiment else F.lit(None).cast("string"),
+        "topics": F.col("topics") if on and flags.topics else _empty(),
+        "keywords": F.col("keywords") if on and flags.keywords else _empty(),
+        "readability_score": readability_col() if on else F.lit(None).cast("double"),
+    }
+    return out.select(*articles.columns, *(value.alias(name) for name, value in own.items()))
