@@ -1,6 +1,6 @@
 """Spark ML models over article words: category and language classifiers and theme clusters.
 
-Classifiers use hashed word presence (binary term features) with naive Bayes; clusters use
+Classifiers use hashed word presence (binary term features) with complement naive Bayes; clusters use
 normalised TF-IDF vectors with k-means. All are Spark ML stages, so training and scoring are
 distributed like any other job.
 """
@@ -14,12 +14,10 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     Normalizer,
     StringIndexer,
-    UnivariateFeatureSelector,
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,28 +33,17 @@ def with_words(articles: DataFrame, min_letters: int = 1) -> DataFrame:
     return articles.withColumn("words", words)
 
 
-def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1, top_features: int = 300) -> PipelineModel:
-    """A naive Bayes model from the presence of words in ``words`` to ``label``.
+def train_classifier(rows: DataFrame, label: str, smoothing: float = 0.1) -> PipelineModel:
+    """A complement naive Bayes model from the presence of words in ``words`` to ``label``.
 
-    The vocabulary is the words found in at least two training rows, capped at ``FEATURES``
-    words, so what the driver holds is bounded. The ``top_features`` words most dependent on
-    the label (chi-squared test) are kept; the rest mostly adds noise. Word presence beat
-    counts and TF-IDF weights on held-out articles. ``prediction_label`` of the fitted model
-    is the label text.
+    Every word counts, also a rare one; hashing them into ``FEATURES`` places bounds the model whatever the
+    vocabulary. Each label is judged by the words of all others, which keeps a frequent label from winning by
+    its size. ``prediction_label`` of the fitted model is the label text.
     """
-    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip")
-    selector = (
-        UnivariateFeatureSelector(featuresCol="_words", outputCol="_features", labelCol="_label",
-                                  selectionMode="numTopFeatures")
-        .setFeatureType("categorical")
-        .setLabelType("categorical")
-        .setSelectionThreshold(top_features)
-    )
     stages = [
-        indexer,
-        CountVectorizer(inputCol="words", outputCol="_words", minDF=2.0, vocabSize=FEATURES, binary=True),
-        selector,
-        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=smoothing),
+        StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip"),
+        HashingTF(inputCol="words", outputCol="_features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=smoothing, modelType="complement"),
     ]
     fitted = Pipeline(stages=stages).fit(rows)
     labels = fitted.stages[0].labelsArray[0]
