@@ -25,10 +25,11 @@ from article_lake.session import run_folder
 
 #: Most words of a phrase.
 LONGEST = 5
-#: Share of the text's pieces that the sample takes, from all documents alike.
+#: The sample takes the phrases that start at this share of all words.
 SAMPLE = 1 / 8
 #: Bytes of text counted together in a task before its counts leave.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 6_000_000
+ROWS_AT_ONCE = 100
 #: The set of proposals is a Bloom filter of at most 2**8 parts with 2**20 bits each, 32 MB. Too many phrases for
 #: it only cause needless counting.
 PART_BITS, MOST_PARTS = 20, 8
@@ -70,6 +71,18 @@ def _codes(words: list[np.ndarray]) -> np.ndarray:
     return code
 
 
+def _phrase_code(lang: str, phrase: str) -> Column:
+    """The codes of columns of languages and phrases."""
+
+    @F.arrow_udf("long")
+    def code(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+        rows = zip(langs.to_pylist(), phrases.to_pylist())
+        codes = [_codes([word[None] for word in _word_codes(lang, pa.array(phrase.split(" ")))]) for lang, phrase in rows]
+        return pa.array(np.concatenate([*codes, np.zeros(0, np.uint64)]).view(np.int64))
+
+    return code(lang, phrase).alias("code")
+
+
 def _word_codes(lang: str, words: pa.Array) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
@@ -85,17 +98,14 @@ def _split(texts: list[pa.Array]) -> tuple[np.ndarray, pa.Array]:
 
 
 def _phrases(
-    order: np.ndarray, of_word: np.ndarray, now: Proposals | None, before: Proposals | None
+    order: np.ndarray, of_word: np.ndarray, now: Proposals, before: Proposals | None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct phrases to count: for each length, their first places, codes, counts and whether ``now`` holds them.
 
     A phrase counts if ``now`` holds both its parts, unless ``before`` held both, too: then it has been
-    counted. Without ``now``, all phrases count.
+    counted.
     """
 
-    def held(proposals: Proposals | None, codes: np.ndarray) -> np.ndarray:
-        return proposals.holds(codes) if proposals else np.full(len(codes), proposals is now)
-
     at = np.flatnonzero(order)
     keys = order.astype(np.int64)[at]
     fresh = np.full(len(at), before is None)
@@ -105,8 +115,8 @@ def _phrases(
         _, first, back, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         place = at[first]
         codes = _codes([of_word[order[place + i]] for i in range(length)])
-        good = held(now, codes)
-        known = held(before, codes) & ~fresh[first] if before else np.zeros(len(codes), bool)
+        good = now.holds(codes)
+        known = before.holds(codes) & ~fresh[first] if before else np.zeros(len(codes), bool)
         yield length, place[fresh[first]], codes[fresh[first]], count[fresh[first]], good[fresh[first]]
         # The next length: places where a good phrase and the good one a word later overlap.
         part, is_good, is_known = np.zeros(len(order) + 1, np.int64), np.zeros(len(order) + 1, bool), np.zeros(len(order) + 1, bool)
@@ -121,29 +131,31 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
     held: dict[str, list[pa.Array]] = defaultdict(list)
     size = 0
     for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            held[lang.as_py()].append(texts)
-        size += batch["text"].nbytes
-        if size >= GROUP_BYTES:
-            yield from held.items()
-            held.clear()
-            size = 0
+        for at in range(0, len(batch), ROWS_AT_ONCE):  # a batch may hold far more than a group
+            part = batch.slice(at, ROWS_AT_ONCE)
+            for lang in part["lang"].unique():
+                held[lang.as_py()].append(part["text"].filter(pc.equal(part["lang"], lang)))
+            size += part["text"].nbytes
+            if size >= GROUP_BYTES:
+                yield from held.items()
+                held.clear()
+                size = 0
     yield from held.items()
 
 
 def _sample_codes(texts: DataFrame) -> DataFrame:
-    """``code`` and count ``n`` of every phrase in a sample of the text's pieces."""
+    """``code`` and count ``n`` of every phrase in a sample of the text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for lang, group in _by_language(batches):
             order, names = _split(group)
-            piece = np.cumsum(order == 0)
-            taken = random.random(piece[-1] + 1) < SAMPLE
-            order = order[taken[piece] | (order == 0)]
-            for _, _, codes, counts, _ in _phrases(order, _word_codes(lang, names), None, None):
+            words = _word_codes(lang, names)[order]
+            at = np.flatnonzero((order != 0) & (random.random(len(order)) < SAMPLE))
+            for length in range(1, LONGEST + 1):
+                codes, counts = np.unique(_codes([words[at + i] for i in range(length)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
+                at = at[order[at + length] != 0]  # a text ends like a piece, so there is a next place
 
     return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
@@ -169,26 +181,26 @@ def _proposals(codes: DataFrame, parts: int) -> Proposals:
 
 def _count(texts: DataFrame, now: Proposals, before: Proposals | None) -> DataFrame:
     """Exact counts of the phrases that ``now`` opens up and ``before`` did not: ``lang``, ``phrase``, ``words``,
-    ``proposed``, ``code`` and ``n``. The number of all words of a language stands at the empty phrase."""
+    ``proposed`` and ``n``. The number of all words of a language stands at the empty phrase."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in _by_language(batches):
             order, names = _split(group)
             if before is None:
-                yield _rows(lang, pa.array([""]), 0, np.ones(1, bool), np.zeros(1, np.uint64), np.array([np.count_nonzero(order)]))
-            for length, place, codes, counts, good in _phrases(order, _word_codes(lang, names), now, before):
+                yield _rows(lang, pa.array([""]), 0, np.ones(1, bool), np.array([np.count_nonzero(order)]))
+            for length, place, _, counts, good in _phrases(order, _word_codes(lang, names), now, before):
                 words = [names.take(pa.array(order[place + i])) for i in range(length)]
                 phrases = pc.binary_join_element_wise(*words, " ") if length > 1 else words[0]
-                yield _rows(lang, phrases, length, good, codes, counts)
+                yield _rows(lang, phrases, length, good, counts)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, proposed boolean, code long, n long")
-    return counted.groupBy("lang", "phrase").agg(*(F.first(c).alias(c) for c in ("words", "proposed", "code")), F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "lang string, phrase string, words int, proposed boolean, n long")
+    return counted.groupBy("lang", "phrase").agg(*(F.first(c).alias(c) for c in ("words", "proposed")), F.sum("n").alias("n"))
 
 
-def _rows(lang: str, phrases: pa.Array, words: int, proposed: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(lang: str, phrases: pa.Array, words: int, proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     n = len(phrases)
-    columns = [pa.array([lang] * n, pa.string()), phrases, pa.array(np.full(n, words, np.int32)), pa.array(proposed), pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "proposed", "code", "n"])
+    columns = [pa.array([lang] * n, pa.string()), phrases, pa.array(np.full(n, words, np.int32)), pa.array(proposed), pa.array(counts.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "proposed", "n"])
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -201,8 +213,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    # Of a phrase that is just frequent, the sample holds about SAMPLE * least; a quarter of that is enough to propose it.
-    _sample_codes(texts).where(F.col("n") >= max(1, round(SAMPLE * least / 4))).select("code").write.parquet(f"{folder}/sample")
+    # Of a phrase that is just frequent, the sample holds about SAMPLE * least; a sixth of that is enough to propose it.
+    _sample_codes(texts).where(F.col("n") >= max(1, round(SAMPLE * least / 6))).select("code").write.parquet(f"{folder}/sample")
     codes = spark.read.schema("code long").parquet(f"{folder}/sample")
     parts = 1 << min(MOST_PARTS, max(0, (24 * codes.count() >> PART_BITS).bit_length()))
     passes: list[DataFrame] = []
@@ -212,10 +224,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         path = f"{folder}/pass{len(passes)}"
         _count(texts, now, before).where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(path)
         passes.append(spark.read.parquet(path))
-        missed = passes[-1].where(~F.col("proposed") & (F.col("words") < LONGEST)).select("code")
+        missed = passes[-1].where(~F.col("proposed") & (F.col("words") < LONGEST))
         if missed.isEmpty():
             return reduce(DataFrame.unionAll, passes).select("lang", "phrase", "words", "n")
-        codes, before = codes.unionAll(missed), now
+        codes, before = codes.unionAll(missed.select(_phrase_code("lang", "phrase"))), now
 
 
 def _part_of(phrase: Column, start: Column | int, length: Column | int) -> Column:

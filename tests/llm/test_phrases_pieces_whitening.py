@@ -51,7 +51,7 @@ def phrase_rows(spark, seed):
     return texts, spark.createDataFrame([(*t, 1, "x") for t in texts], "lang string, text string, n int, phrase string").repartition(5)
 
 
-@pytest.mark.parametrize("sample", [1 / 8, 1e-9])
+@pytest.mark.parametrize("sample", [0.5, 1e-9])
 def test_collocations_equal_a_full_count(spark, monkeypatch, sample):
     # A sample that proposes nothing leaves everything to the passes that follow.
     monkeypatch.setattr(phrases, "SAMPLE", sample)
