@@ -157,7 +157,7 @@ def _sample_codes(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
                 at = at[order[at + length] != 0]  # a text ends like a piece, so there is a next place
 
-    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _proposals(codes: DataFrame, parts: int) -> Proposals:
@@ -194,7 +194,8 @@ def _count(texts: DataFrame, now: Proposals, before: Proposals | None) -> DataFr
                 yield _rows(lang, phrases, length, good, counts)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, proposed boolean, n long")
-    return counted.groupBy("lang", "phrase").agg(*(F.first(c).alias(c) for c in ("words", "proposed")), F.sum("n").alias("n"))
+    # A task has added up its own counts, so what is left goes straight to where it is summed.
+    return counted.repartition("lang", "phrase").groupBy("lang", "phrase").agg(*(F.first(c).alias(c) for c in ("words", "proposed")), F.sum("n").alias("n"))
 
 
 def _rows(lang: str, phrases: pa.Array, words: int, proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -21,11 +22,10 @@ from sentencepiece import SentencePieceProcessor
 
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
-#: Words, and pairs of neighbours, that a worker remembers; the least recently used leave first.
-WORD_MEMORY = 400_000
-PAIR_MEMORY = 200_000
-#: Longer words are not remembered.
-SHORT_WORD = 100
+#: Characters of all words whose ids a worker remembers; beyond it the older half leaves.
+WORD_MEMORY = 5_000_000
+#: Pairs of neighbours that it remembers.
+PAIR_MEMORY = 500_000
 #: What the library writes for the unknown piece.
 UNKNOWN = " ⁇ "
 
@@ -61,10 +61,13 @@ class PieceModel:
             "" if self.library.is_control(i) else UNKNOWN if self.library.is_unknown(i) else name.replace(SPACE, " ")
             for i, name in enumerate(names)
         ]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
+        for b in range(128):
+            self.texts[self.bytes[b]] = chr(b)
+        self.byte_of = {i: b for b, i in enumerate(self.bytes) if b >= 128}  # these only make a character together
         self._make_pieces()
-        self.word = lru_cache(WORD_MEMORY)(self._encode_word)
-        self.fits = lru_cache(PAIR_MEMORY)(self._fits)
+        self.known: dict[str, list[int]] = {}
+        self.held = 0
+        self.after = lru_cache(PAIR_MEMORY)(self._after)
 
     def _make_pieces(self) -> None:
         """What encoding needs to know of each piece: the next shorter one that begins it, and the pieces that
@@ -72,6 +75,7 @@ class PieceModel:
         self.left: dict[str, list[tuple[str, float]]] = {}
         self.right: dict[str, list[tuple[str, float]]] = {}
         self.shorter: dict[str, str | None] = {}
+        self.reach: dict[str, int] = {}  # length of the longest piece with these two first characters
         self.matches = ahocorasick.Automaton()
         for name in sorted(self.ids, key=len):
             parts = self.merge(list(name), whole=False)
@@ -82,6 +86,7 @@ class PieceModel:
             self.left[name] = [(name, 0)] if not own else self.left[first] + own
             self.right[name] = [(name, 0)] if not own else self.right[last] + own
             self.shorter[name] = next((name[:n] for n in range(len(name) - 1, 0, -1) if name[:n] in self.left), None)
+            self.reach[name[:2]] = len(name)
             self.matches.add_word(name, name)
         self.matches.make_automaton()
 
@@ -97,7 +102,7 @@ class PieceModel:
             return [text]
         return parts
 
-    def _fits(self, left: str, right: str) -> bool:
+    def fits(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces leaves these two pieces."""
         ends, starts = self.right.get(left), self.left.get(right)
         if ends is None or starts is None:
@@ -117,48 +122,61 @@ class PieceModel:
             else:
                 j += 1
 
+    def _longest(self, word: str, at: int) -> str:
+        """The longest piece at a place that the greedy matches skip, else the character there."""
+        for end in range(at + self.reach.get(word[at : at + 2], 1), at, -1):
+            if word[at:end] in self.left:
+                return word[at:end]
+        return word[at]
+
+    def _after(self, left: str, piece: str | None) -> str | None:
+        """``piece``, or else the longest piece that begins it, such that it fits behind ``left``."""
+        while piece is not None and not self.fits(left, piece):
+            piece = self.shorter.get(piece)
+        return piece
+
     def split(self, word: str) -> list[str]:
         """The pieces of ``word``, and its characters outside the vocabulary."""
         size = len(word)
         found = {end + 1 - len(piece): piece for end, piece in self.matches.iter_long(word)}
-        greedy = list(found.values())
-        if sum(map(len, greedy)) == size and all(map(self.fits, greedy, greedy[1:])):
-            return greedy  # the longest pieces go together as they come
         dead = bytearray(size + 1)
-        out: list[str] = []
+        out = [""]
         at, piece = 0, found.get(0, word[0])
-        while True:
-            end = at + len(piece)
-            if not dead[end] and (not out or self.fits(out[-1], piece)):
-                out.append(piece)
-                if end == size:
-                    return out
-                if end not in found:
-                    last, piece = next(self.matches.iter_long(word, end), (size, ""))
-                    found[end] = piece if last + 1 - len(piece) == end else word[end]
-                at, piece = end, found[end]
-                continue
-            piece = self.shorter.get(piece)
-            while piece is None:  # no piece at this place goes with the one before
+        while at < size:
+            while piece is not None and dead[at + len(piece)]:
+                piece = self.after(out[-1], self.shorter.get(piece))
+            if piece is None:  # nothing at this place leads on from the piece before
                 dead[at] = 1
-                piece = out.pop()
-                at -= len(piece)
-                piece = self.shorter.get(piece)
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        out: list[int] = []
-        for piece in self.split(word):
-            i = self.ids.get(piece)
-            out += [i] if i is not None else [self.bytes[b] for b in piece.encode()]
-        return tuple(out)
+                last = out.pop()
+                at -= len(last)
+                piece = self.after(out[-1], self.shorter.get(last))
+                continue
+            out.append(piece)
+            at += len(piece)
+            if at < size:
+                piece = self.after(piece, found.get(at) or self._longest(word, at))
+        return out[1:]
+
+    def _learn(self, word: str) -> None:
+        parts = self.split(word)
+        try:
+            ids = list(map(self.ids.__getitem__, parts))
+        except KeyError:
+            ids = [i for part in parts for i in ([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])]
+        self.known[word] = ids
+        self.held += len(word)
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a whole text; a null or empty text has none."""
         clean = self.library.normalize(text or "")
-        out: list[int] = []
-        for word in _WORD.findall(clean) if self.by_word else [clean] if clean else []:
-            out += self.word(word) if len(word) <= SHORT_WORD else self._encode_word(word)
-        return out
+        words = _WORD.findall(clean) if self.by_word else [clean] if clean else []
+        if self.held > WORD_MEMORY:
+            for word in list(islice(self.known, len(self.known) // 2 + 1)):
+                del self.known[word]
+            self.held = sum(map(len, self.known))
+        for word in set(words).difference(self.known):
+            self._learn(word)
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``. Each byte that is not part of a UTF-8 character becomes a replacement character."""
