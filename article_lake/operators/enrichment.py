@@ -2,12 +2,14 @@
 
 Names and readability come from the row alone. Sentiment, topics and keywords look terms up in tables of any
 size: an article's terms are counted once, joined with all tables that are asked for, and brought back to the
-article together.
+article together. Sentiment or topics on their own, with a table of limited size, need no shuffle: the terms
+become hash-set tests in the row's projection.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,10 @@ VOWEL_RUN = "[aeiouyàâäáéèêëíîïóôöúùûü]+"
 #: Sentence ends for the readability score.
 SENTENCE_END = "[.!?]+"
 
+#: Largest resource compiled into the projection, and most distinct labels (weights or topics) in it.
+MAX_INLINE_TERMS, MAX_INLINE_LABELS = 50_000, 64
+
+
 def _empty() -> Column:
     """An empty list of strings."""
     return F.array().cast("array<string>")
@@ -86,6 +92,30 @@ def clean_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.select("topic", F.lower(trim_ws("term")).alias("term")).distinct()
 
 
+def _inline_groups(resource: DataFrame, label: str) -> dict | None:
+    """``{label: [terms]}`` when the resource is small enough to compile, else ``None``.
+
+    The size is checked on the cluster before anything is collected.
+    """
+    sizes = resource.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("labels")).first()
+    if sizes["n"] > MAX_INLINE_TERMS or sizes["labels"] > MAX_INLINE_LABELS:
+        return None
+    groups: dict = defaultdict(list)
+    for row in resource.collect():
+        groups[row[label]].append(row["term"])
+    return dict(groups)
+
+
+def _hits(tokens: Column, terms: Sequence[str]) -> Column:
+    """How many tokens are among ``terms``; the list becomes a hash-set test."""
+    return F.size(F.filter(tokens, lambda t: t.isin(*terms))).cast("bigint")
+
+
+def _label(score: Column) -> Column:
+    """The sentiment of a score, which is null without any token."""
+    return F.when(score > 0, F.lit("positive")).when(score < 0, F.lit("negative")).when(score == 0, F.lit("neutral"))
+
+
 # Terms ------------------------------------------------------------------------------------
 
 
@@ -128,9 +158,7 @@ def add_term_features(
     if lexicon is not None:
         rows = rows.join(clean_lexicon(lexicon), "term", "left")
         found.append(F.coalesce(F.sum(F.col("tf") * F.col("weight")), F.lit(0)).alias("_score"))
-        score = F.col("_score")  # null without any token
-        label = F.when(score > 0, F.lit("positive")).when(score < 0, F.lit("negative")).when(score == 0, F.lit("neutral"))
-        columns |= {"score": score, "sentiment": label}
+        columns |= {"score": F.col("_score"), "sentiment": _label(F.col("_score"))}
     if taxonomy is not None:
         rows = rows.join(clean_taxonomy(taxonomy).groupBy("term").agg(F.collect_list("topic").alias("_topics")), "term", "left")
         hits = F.transform("_topics", lambda t: F.struct(t.alias("topic"), F.col("tf").alias("tf")))
@@ -156,12 +184,24 @@ def add_term_features(
 
 def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``score`` (sum of lexicon weights over the tokens) and ``sentiment``; both are null without tokens."""
-    return add_term_features(articles, key, lexicon=lexicon)
+    groups = _inline_groups(clean_lexicon(lexicon), "weight")
+    if groups is None:
+        return add_term_features(articles, key, lexicon=lexicon)
+    rows = articles.withColumn("_tokens", tokens_col())
+    score = sum((F.lit(int(w)) * _hits(F.col("_tokens"), terms) for w, terms in groups.items() if w), F.lit(0).cast("bigint"))
+    scored = rows.withColumn("score", F.when(F.size("_tokens") > 0, score))
+    return scored.withColumn("sentiment", _label(F.col("score"))).drop("_tokens")
 
 
 def assign_topics(articles: DataFrame, taxonomy: DataFrame, key: Sequence[str], k: int = 3) -> DataFrame:
     """Add ``topics``: up to ``k`` taxonomy topics with token hits, most hits first."""
-    return add_term_features(articles, key, taxonomy=taxonomy, n_topics=k)
+    groups = _inline_groups(clean_taxonomy(taxonomy), "topic")
+    if groups is None:
+        return add_term_features(articles, key, taxonomy=taxonomy, n_topics=k)
+    rows = articles.withColumn("_tokens", tokens_col())
+    hits = [F.struct(F.lit(topic).alias("topic"), _hits(F.col("_tokens"), terms).alias("tf")) for topic, terms in groups.items()]
+    found = F.filter(F.array(*hits), lambda h: h["tf"] > 0) if hits else F.array().cast("array<struct<topic:string,tf:bigint>>")
+    return rows.withColumn("topics", _rank_topics(found, k)).drop("_tokens")
 
 
 def extract_keywords(articles: DataFrame, key: Sequence[str], k: int = 5, doc_freq: DataFrame | None = None) -> DataFrame:

@@ -54,3 +54,10 @@ def test_validation_diverts_rejected_rows(spark, tables, scratch):
     assert rejected.where(F.size("errors") == 0).count() == 0
     valid, _ = ingest.split_valid(batch, require_uuid=True)
     assert kept.count() == valid.count()
+
+
+def test_tables_of_any_size_score_alike(spark, tables, monkeypatch):
+    small = enrich.score_sentiment(spark, tables).collect(), enrich.assign_topics(spark, tables).collect()
+    monkeypatch.setattr(enrichment, "MAX_INLINE_TERMS", 0)
+    large = enrich.score_sentiment(spark, tables).collect(), enrich.assign_topics(spark, tables).collect()
+    assert [sorted(rows) for rows in small] == [sorted(rows) for rows in large]
