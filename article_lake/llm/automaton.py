@@ -9,7 +9,7 @@ for each match that holds it.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from re import _constants as op
 from re import _parser
 
@@ -21,13 +21,15 @@ class Rule:
     """A pattern over UTF-8 bytes: literals, classes, groups, alternatives and repeats.
 
     A match counts if ``group`` (0: all of it) holds at least ``least`` bytes. One that doesn't is
-    dropped, and the search goes on behind it.
+    dropped, and the search goes on behind it. ``tail`` is what may follow a match and then belongs to it;
+    it has to match the empty text too, so that it has no say in where matches begin.
     """
 
     name: str
     pattern: str
     group: int = 0
     least: int = 1
+    tail: str = ""
 
 
 class _Graph:
@@ -160,8 +162,9 @@ class Scanner:
     def __init__(self, rules: list[Rule]):
         self.rules = rules
         self.starts = Automaton(rules, backwards=True, search=True)
-        self.ends = [Automaton([rule]) for rule in rules]
-        self.exact = [re.compile(rule.pattern.encode()) for rule in rules]
+        whole = [replace(rule, pattern=rule.pattern + rule.tail) for rule in rules]
+        self.ends = [Automaton([rule]) for rule in whole]
+        self.exact = [re.compile(rule.pattern.encode()) for rule in whole]
 
     def _marks(self, data: bytes) -> list[tuple[int, int]]:
         """The bytes at which a match begins, last one first, with the state that says of which rules."""

@@ -17,12 +17,12 @@ from article_lake.session import run_folder
 MIN_DOCS = 10
 
 _EMPTY = np.uint64(xxhash.xxh3_64_intdigest(b"")).astype(np.int64)
-_LINES = "key long, doc_id long, version int, line int"
+_LINES = "key long, doc_id long, version long, line int"
 
 
 def _version(text: Column) -> Column:
-    """Tells apart rows that share a ``doc_id`` but not the text."""
-    return F.hash(text)
+    """Tells apart rows that share a ``doc_id``, or have none, but differ in text."""
+    return F.xxhash64(text)
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
@@ -50,17 +50,25 @@ def line_keys(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(hashed, _LINES)
 
 
-def _documents(table: pa.Table) -> np.ndarray:
-    """1 at the first line of each document within each key, else 0."""
-    new = np.zeros(table.num_rows, np.int32)
-    new[:1] = 1
-    for name in ("key", "doc_id", "version"):
+def _starts(table: pa.Table, *names: str) -> np.ndarray:
+    """Whether each row differs from the one before it in any of the columns."""
+    new = np.zeros(table.num_rows, bool)
+    new[:1] = True
+    for name in names:
         values = table[name].combine_chunks()
         for array in (values.fill_null(0).to_numpy(), values.is_null().to_numpy(zero_copy_only=False)):
             new[1:] |= array[1:] != array[:-1]
     return new
 
 
+def _documents(table: pa.Table) -> np.ndarray:
+    """1 at the first line of each document within each key, else 0. Equal rows have that line in the
+    same place, and each of them counts."""
+    first = np.flatnonzero(_starts(table, "key", "doc_id", "version"))
+    line = table["line"].to_numpy()
+    return (line == np.repeat(line[first], np.diff(np.r_[first, len(line)]))).astype(np.int32)
+
+
 def _shared(min_docs: int, keep_first: bool):
     """Reads lines sorted by key and place; returns those to drop, without their key.
 
@@ -79,8 +87,9 @@ def _shared(min_docs: int, keep_first: bool):
         first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         size = np.diff(np.r_[first, len(key)])
         drop = np.repeat(np.add.reduceat(_documents(table), first) >= min_docs, size)
-        if keep_first:
-            drop[first] = False
+        if keep_first:  # equal rows share the first place
+            places = np.cumsum(_starts(table, "key", "doc_id", "version", "line"))
+            drop &= places != np.repeat(places[first], size)
         table = table.filter(pa.array(drop))
         yield from out(table, pa.nulls(table.num_rows, pa.int64()), np.zeros(table.num_rows, np.int32))
 
@@ -139,7 +148,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = F
     """Which lines to keep, for each document that loses any: ``doc_id``, ``version`` and ``keep``.
 
     Lines that ``min_docs`` documents or more hold go from all of them; with ``keep_first`` the first one,
-    by ``doc_id`` and position, stays. Rows with equal ``doc_id`` and text are one document.
+    by ``doc_id`` and position, stays. Every row is a document of its own; rows with equal ``doc_id`` and text
+    keep the same lines.
 
     The hashes are dealt out in ranges of key and place, so a line that a third of all documents share is
     spread over many tasks.
@@ -179,12 +189,24 @@ def _kept_text(text: Column, keep: Column) -> Column:
     return rebuild(text, keep)
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
-    """``docs`` with a struct ``lines`` in place of ``text``: the remaining ``text``, ``n_lines`` before and
-    ``n_dropped``. A null or empty text is one blank line, and blank lines stay."""
+def _with_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, and what is left of its text as the struct ``lines``."""
     bitmaps = keep_bitmaps(docs, min_docs, keep_first).select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"), "keep")
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
     rows = docs.select(row, _version(F.col("text")).alias("version"))
     joined = rows.join(bitmaps, F.col("row.doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
+    return joined.select("row", _kept_text(F.col("row.text"), F.col("keep")).alias("lines"))
+
+
+def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
+    """``docs`` with a struct ``lines`` in place of ``text``: the remaining ``text``, ``n_lines`` before and
+    ``n_dropped``. A null or empty text is one blank line, and blank lines stay. A column that is called
+    ``lines`` already gives way; ``shorten_texts`` keeps all columns."""
     others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "lines")]
-    return joined.select(*others, _kept_text(F.col("row.text"), F.col("keep")).alias("lines"))
+    return _with_lines(docs, min_docs, keep_first).select(*others, "lines")
+
+
+def shorten_texts(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
+    """``docs`` with all their columns, and ``text`` without the lines that ``drop_shared_lines`` drops."""
+    columns = [F.col("lines.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    return _with_lines(docs, min_docs, keep_first).select(*columns)

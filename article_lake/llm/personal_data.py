@@ -33,6 +33,7 @@ LOOSE = rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[({{] ?(?:at|AT) ?[\])}}] ?[A-Za-z0-9.-]+|
 MIN_SEEDS = 8
 MIN_SHARE = 0.9
 
+_DATE = "^(?:19|20)[0-9]{2}([-/.])[0-9]{1,2}\\1[0-9]{1,2}$|^[0-9]{1,2}([-/.])[0-9]{1,2}\\2(?:19|20)[0-9]{2}$"
 _BYTE = "0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 
@@ -64,7 +65,12 @@ def _fits(kind: str, value: Column) -> Column:
         return spelt
     if kind == "ip":
         return value.rlike(r"^[^0-9A-Za-z]*[0-9]{1,3}(?:[^0-9A-Za-z]+[0-9]{1,3}){3}$")
-    return ~spelt & (digits.between(12, 19) if kind == "card" else digits.between(5, 15))
+    return ~spelt & ~value.rlike(_DATE) & (digits.between(12, 19) if kind == "card" else digits.between(5, 15))
+
+
+def _fits_its_kind() -> Column:
+    """``_fits`` for the columns ``value`` and ``kind``."""
+    return reduce(Column.__or__, ((F.col("kind") == k) & _fits(k, F.col("value")) for k in KINDS))
 
 
 def _located(text: Column, pattern: str, found: Column) -> Column:
@@ -80,7 +86,8 @@ def _located(text: Column, pattern: str, found: Column) -> Column:
 
     def place(match: Column, i: Column) -> Column:
         end = F.get(ends, i)
-        before = F.lower(F.regexp_extract(F.right(F.get(between, i), F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
+        # Read backwards, so that only the last two words are looked at, whatever stands before them.
+        before = F.lower(F.reverse(F.regexp_extract(F.reverse(F.get(between, i)), r"^\s*+(\S++\s++\S++)", 1)))
         return F.struct((end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("value"), before.alias("before"))
 
     return F.when(F.size(found) > 0, F.transform(found, place))
@@ -90,9 +97,9 @@ def _scan(docs: DataFrame) -> DataFrame:
     """One column of located matches per kind, and ``loose`` ones; null where there are none."""
     patterns = PATTERNS | {"loose": LOOSE}
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
     rows = rows.withColumns({f"m_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    rows = rows.select("doc_id", "version", *(_located(F.col("text"), p, F.col(f"m_{k}")).alias(k) for k, p in patterns.items()))
+    rows = rows.select("doc_id", "row", *(_located(F.col("text"), p, F.col(f"m_{k}")).alias(k) for k, p in patterns.items()))
     return rows.withColumns({k: _kept(k) for k in KINDS})
 
 
@@ -118,7 +125,7 @@ def context_patterns(instances: DataFrame) -> DataFrame:
         if now <= held:
             return patterns
         held = now
-        learned = graph.where("kind IS NULL").select("before", "value").join(patterns, "before").groupBy("value").agg(F.max("kind").alias("learned"))
+        learned = graph.where("kind IS NULL").select("before", "value").join(patterns, "before").where(_fits_its_kind()).groupBy("value").agg(F.max("kind").alias("learned"))
         graph = graph.join(learned, "value", "left").select("before", "value", F.coalesce("kind", "learned").alias("kind")).checkpoint(eager=True)
 
 
@@ -133,15 +140,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
     base = F.concat(*spans)
     # A loose match that overlaps a seed is no news.
     free = F.filter("loose", lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    unknown = found.where("loose IS NOT NULL").select("doc_id", "version", F.explode(free).alias("m")).select("doc_id", "version", "m.*")
+    unknown = found.where("loose IS NOT NULL").select("row", F.explode(free).alias("m")).select("row", "m.*")
     seeds = [found.where(F.col(k).isNotNull()).select(F.explode(k).alias("m")).select("m.before", "m.value", F.lit(k).alias("kind")) for k in KINDS]
     graph = reduce(DataFrame.unionAll, seeds).unionAll(unknown.select("before", "value", F.lit(None).cast("string")))
-    spelt = F.col("value").rlike("[A-Za-z]")
-    news = unknown.join(context_patterns(graph), "before").where(spelt == (F.col("kind") == "email"))
+    news = unknown.join(context_patterns(graph), "before").where(_fits_its_kind())
     order = F.struct(F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("o"), "kind", "start", "end")
-    news = news.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(order)).alias("more"))
-    news = news.select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"), F.transform("more", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("more"))
-    joined = found.join(news, found["doc_id"].eqNullSafe(news["of_id"]) & (found["version"] == news["of_version"]), "left")
+    news = news.groupBy("row").agg(F.sort_array(F.collect_set(order)).alias("more"))
+    news = news.select("row", F.transform("more", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("more"))
+    joined = found.join(news, "row", "left")
     return joined.select("doc_id", base.alias("base"), F.coalesce("more", F.array().cast("array<struct<kind string, start int, end int>>")).alias("more"))
 
 

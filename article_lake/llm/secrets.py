@@ -16,9 +16,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-#: Formats that only credentials have: private key headers and the prefixed tokens of code hosts and chats.
+#: Lines of base64, with line breaks written out or not.
+_KEY_LINES = r"(?:(?:[\x20\x09-\x0D]|\\[nr])*[A-Za-z0-9+/=]{16,})*"
+#: Formats that only credentials have: private keys and the prefixed tokens of code hosts and chats. A private
+#: key goes on to its END line, or through its lines of base64 if that is missing. Its first line may be gone
+#: too; what then gives it away is how the encoded key begins (a length, then the version number).
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", tail=rf"(?:(?:-?[^-])*-----END [A-Z ]*PRIVATE KEY-----|{_KEY_LINES})"),
+    Rule("key_body", r"(?:MII[A-Za-z0-9+/]{2}[AQgw]IBA|MHcCAQEE)[A-Za-z0-9+/=]{16,}", tail=_KEY_LINES),
     Rule("host_token", r"gh[oprsu]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=24),
 )

@@ -88,6 +88,28 @@ def test_shared_lines(spark, keep_first):
     assert lines.drop_shared_lines(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_shared_lines_of_rows_without_an_id(spark, keep_first):
+    data = [(None, "shared\nagain\nshared")] * 7 + [(1, "own"), (1, "other"), (None, "single"), (2, "shared")]
+    docs = spark.createDataFrame([(*r, "x") for r in data], "doc_id long, text string, lines string").repartition(5)
+    got = sorted((r["doc_id"] or 0, r["text"], r["lines"]) for r in lines.shorten_texts(docs, 7, keep_first).collect())
+    copies = "shared\nagain" if keep_first else ""
+    assert got == sorted([(0, copies, "x")] * 7 + [(1, "own", "x"), (1, "other", "x"), (0, "single", "x"), (2, "", "x")])
+
+
+def test_pipeline_stages_with_odd_rows(spark, tables):
+    text = " ".join(f"word{i}" for i in range(60))
+    odd = [(1, text), (1, text), (None, text + " end"), (None, None), (2, ""), (3, "long " * 40_000), (4, "\n".join(f"line {i} of four" for i in range(40)))]
+    docs = spark.createDataFrame([(i, t, None, "s", 1, 2, 3) for i, t in odd], "doc_id long, text string, lang string, source string, lines int, key int, row int")
+    for table, left in ((docs, {1, 4}), (docs.where("false"), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            after = stage(spark, table, tables).checkpoint()
+            assert after.columns == docs.columns
+            table = after
+        assert {r["doc_id"] for r in table.collect()} - {None} == left
+        assert {r["doc_id"] for r in corpus_pipeline.STAGES[-1][1](spark, table, tables).collect()} - {None} == left
+
+
 def test_bound_is_never_above_a_packing():
     pick = np.random.default_rng(1)
     for n in (0, 1, 7, 300):
