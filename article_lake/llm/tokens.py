@@ -1,4 +1,4 @@
-"""Encoding many texts with a ``tokenizers`` file, one library call per distinct word."""
+"""Encoding many texts with a ``tokenizers`` file, each distinct word once and many words per library call."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Distinct words whose ids a worker keeps; beyond it the memory starts afresh.
+#: Distinct words whose ids a worker keeps. Beyond half of it, the words not met since the last such turn go.
 WORD_MEMORY = 400_000
+#: Words that go to the library as one text.
+JOINED_WORDS = 500
 #: Characters of text looked up together, which bounds the words held at once.
 GROUP_CHARS = 2_000_000
 
@@ -42,15 +44,41 @@ class WordTokenizer:
         self.drops_space = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
         self.leads_space = first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space")
         self.known: dict[str, bytes | None] = {}
+        self.earlier: dict[str, bytes | None] = {}
+        names = self.library.get_vocab(with_added_tokens=False)
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        #: For each id, whether it ends a word, or begins one with a space or newline (the bytes' letters).
+        self.edge = np.zeros(self.library.get_vocab_size() + 1, bool)
+        self.edge[[i for name, i in names.items() if (name.endswith(suffix) if suffix else name[0] in "\u0120\u010a")]] = True
+        self.suffix = suffix
         self.newline = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _joined_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words that hold one edge each, encoded as running text and cut at the edges."""
+        groups = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        between = " " if self.drops_space else ""
+        out = []
+        for group, found in zip(groups, self.library.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            edges = np.flatnonzero(self.edge[ids])
+            if len(edges) != len(group):  # a letter that lower case turns into several, for one
+                out += self._ids(group)
+                continue
+            cuts = (4 * np.r_[0, edges + 1] if self.drops_space else 4 * np.r_[edges, len(ids)]).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
     def _learn(self, words: list[str]) -> None:
         if self.drops_space:
-            self.known.update(zip(words, self._ids(words)))
+            plain = [word for word in words if self.suffix and word.isalpha()]
+            self.known.update(zip(plain, self._joined_ids(plain)))
+            others = [word for word in words if word not in self.known]
+            self.known.update(zip(others, self._ids(others)))
             return
         plain = []
         for word in words:
@@ -59,16 +87,19 @@ class WordTokenizer:
                 self.known[word] = None  # runs of white space are not cut
             else:
                 plain.append(word)
-        self.known.update(zip(plain, self._ids([w if w[0] == "\n" else " " + w for w in plain])))
+        self.known.update(zip(plain, self._joined_ids([w if w[0] == "\n" else " " + w for w in plain])))
 
     def _group(self, texts: list[str]) -> list[bytes]:
         if self.drops_space:
             words = [text.replace("\n", " ").split(" ") for text in texts]
         else:  # a newline in front stands for the start of the text; its id is cut off again
             words = [("\n" + text.replace("\n", " \n")).split(" ") for text in texts]
-        if len(self.known) > WORD_MEMORY:
-            self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+        if len(self.known) > WORD_MEMORY // 2:
+            self.known, self.earlier = {}, self.known
+        new = set().union(*words) - self.known.keys()
+        met = new & self.earlier.keys()
+        self.known.update((word, self.earlier[word]) for word in met)
+        self._learn(list(new - met))
         skip = 0 if self.drops_space else len(self.newline)
         out = []
         for text, parts in zip(texts, words):
