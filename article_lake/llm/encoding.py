@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from article_lake.llm.transducer import transducer
+from article_lake.llm.transducer import Decoder, Encoder, transducer
+
+#: Characters of a text that are encoded and decoded at once.
+PIECE_CHARS = 1 << 15
 
 
 def encode_texts(text: Column, path: str) -> Column:
@@ -35,17 +38,25 @@ def decode_ids(ids: Column, path: str) -> Column:
 
 
 def round_trip(text: Column, path: str) -> Column:
-    """Encode each text and decode its ids in one step: the number of ids, and SHA-256 digests of the
-    ids (little-endian unsigned 32-bit integers) and of the decoded text."""
+    """Encode each text and decode its ids as they come: the number of ids, and SHA-256 digests of the
+    ids (little-endian unsigned 32-bit integers) and of the decoded text. Neither is ever held whole."""
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pa.Array) -> pa.Array:
         model = transducer(path)
         rows = []
-        for text in texts:
-            ids = model.encode(text.as_py())
-            coded = np.array(ids, "<u4").tobytes()
-            rows.append((len(ids), hashlib.sha256(coded).hexdigest(), hashlib.sha256(model.decode(ids)).hexdigest()))
+        for value in texts:
+            text = value.as_py() or ""
+            encoder, decoder, n, coded, decoded = Encoder(model), Decoder(model), 0, hashlib.sha256(), hashlib.sha256()
+            for at in range(0, len(text) + 1, PIECE_CHARS):
+                ids = encoder.feed(text[at : at + PIECE_CHARS])
+                if at + PIECE_CHARS > len(text):
+                    ids += encoder.finish()
+                n += len(ids)
+                coded.update(np.array(ids, "<u4").tobytes())
+                decoded.update(decoder.feed(ids).encode())
+            decoded.update(decoder.finish().encode())
+            rows.append((n, coded.hexdigest(), decoded.hexdigest()))
         n, coded, decoded = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -21,6 +21,9 @@ WORD_MEMORY = 300_000
 #: Longer runs without a space are encoded piece by piece.
 LONG_WORD = 2_000
 
+#: Rank of symbols that never merge, behind every real one.
+NO_MERGE = (1 << 62, -1)
+
 _JOINABLE = regex.compile(r"[\p{NFC_QC=Yes}&&\p{ccc=0}]", regex.V1)  # never composed with what stands before
 _SPACE = r"\p{White_Space}"
 
@@ -76,18 +79,20 @@ class Transducer:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges to one word's symbols, in list order, each from left to right."""
-        while len(symbols) > 1:
-            found = [self.merges[pair] + pair for pair in set(zip(symbols, symbols[1:])) if pair in self.merges]
-            if not found:
+        """Apply the merges to one word's symbols: always the earliest in the list, at its leftmost place."""
+        find, symbols = self.merges.get, list(symbols)
+        steps = [find(pair, NO_MERGE) for pair in zip(symbols, symbols[1:])]
+        while steps:
+            best = min(steps)
+            if best is NO_MERGE:
                 break
-            _, joined, left, right = min(found)
-            out, at = [], 0
-            while at < len(symbols):
-                both = symbols[at] == left and at + 1 < len(symbols) and symbols[at + 1] == right
-                out.append(joined if both else symbols[at])
-                at += 1 + both
-            symbols = out
+            at = steps.index(best)
+            symbols[at : at + 2] = [best[1]]
+            del steps[at]
+            if at:
+                steps[at - 1] = find((symbols[at - 1], best[1]), NO_MERGE)
+            if at < len(steps):
+                steps[at] = find((best[1], symbols[at + 1]), NO_MERGE)
         return symbols
 
     def encoder(self) -> Encoder:
@@ -104,12 +109,30 @@ class Transducer:
 
     def decode_stream(self, ids: Iterator[int]) -> Iterator[str]:
         """``decode`` id by id; a character appears once its last byte has come."""
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        between = b""
+        stream = Decoder(self)
         for i in ids:
-            yield state.decode(between + self.names[i])
-            between = b" "
-        yield state.decode(b"", final=True)
+            yield stream.feed([i])
+        yield stream.finish()
+
+
+class Decoder:
+    """Ids on their way back to text: ``feed`` any number of them, then ``finish``. Each returns the
+    characters that are complete, so all that is kept is the start of one character."""
+
+    def __init__(self, model: Transducer):
+        self.names = model.names
+        self.state = codecs.getincrementaldecoder("utf-8")("replace")
+        self.between = b""
+
+    def feed(self, ids: list[int]) -> str:
+        if not ids:
+            return ""
+        data = self.between + b" ".join(map(self.names.__getitem__, ids))
+        self.between = b" "
+        return self.state.decode(data)
+
+    def finish(self) -> str:
+        return self.state.decode(b"", final=True)
 
 
 class Encoder:
