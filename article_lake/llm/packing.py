@@ -123,7 +123,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     row = F.struct(*(pieces[f"`{c}`"] for c in columns)).alias("row")
     folder = run_folder(spark, "packing")
-    pieces.where("length > 0").select(F.monotonically_increasing_id().alias("number"), F.col("length").cast("long"), row).write.parquet(f"{folder}/pieces")
+    pieces.where("length > 0").select(F.monotonically_increasing_id().alias("number"), F.col("length").cast("long"), row).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     stored = spark.read.parquet(f"{folder}/pieces")
     whole = stored.where(F.col("length") == capacity).select("row", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
@@ -147,5 +147,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         todo, turn, before = packed.where("again").select("number", "length"), turn + 1, again
     placed = reduce(DataFrame.unionAll, places)
     sequence = F.shiftleft(F.col("turn").cast("long"), 56) + F.shiftleft("group", 32) + F.col("bin")
-    shared = stored.join(placed.select("number", sequence.alias("sequence_id"), "offset"), "number").select("row", "sequence_id", "offset")
+    # There is a place for every piece, which is too much to broadcast however small the table at hand.
+    placed = placed.select("number", sequence.alias("sequence_id"), "offset").hint("merge")
+    shared = stored.where(F.col("length") < capacity).join(placed, "number").select("row", "sequence_id", "offset")
     return whole.unionAll(shared).select("row.*", "sequence_id", "offset")

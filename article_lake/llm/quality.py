@@ -64,7 +64,7 @@ def text_counts(text: Column) -> Column:
             ))
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(_COUNTS), fields=list(kind))
 
-    return count(text)
+    return count.asNondeterministic()(text)  # or filters on the counts would count again
 
 
 def base_failed(counts: Column) -> Column:
@@ -123,4 +123,7 @@ def filter_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
     counted = docs.select(row, "lang", "source", text_counts(F.col("text")).alias("counts"))
+    folder = run_folder(docs.sparkSession, "counted_documents")
+    counted.where(~base_failed(F.col("counts"))).write.parquet(folder)  # read for the limits and for the verdict
+    counted = docs.sparkSession.read.parquet(folder)
     return judge(counted, adaptive_limits(counted.drop("row"))).where("kept").select("row.*")
