@@ -20,6 +20,11 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if they have it, brought up to date with ``text``."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; those without text are too short."""
     return quality.filter_quality(docs)
@@ -28,8 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave lines that ten documents or more share only where they come first, so that a text with many
     copies survives once. A copy may end up empty."""
-    text = F.col("lines.text")
-    return lines.drop_shared_lines(docs, keep_first=True).withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(docs.columns)
+    return _with_length(lines.shorten_texts(docs, keep_first=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return _with_length(secrets.mask_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
