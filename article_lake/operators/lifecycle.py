@@ -117,6 +117,24 @@ def as_of_time(history: DataFrame, time: dt.datetime) -> DataFrame:
     return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
+def hot_at(hot_log: DataFrame, time: dt.datetime, days: int = 7) -> DataFrame:
+    """The hot table as it was just before ``time``, without articles that had left the hot window by then.
+    Writes without a time are the oldest."""
+    written = hot_log.where(F.col("processing_timestamp").isNull() | (F.col("processing_timestamp") < cutoff(time, 0)))
+    return current_hot(written).where(F.col("published").isNull() | is_hot(time, days))
+
+
+def changes(before: DataFrame, after: DataFrame, content: Sequence[str]) -> DataFrame:
+    """How to get from one state of a table to another: ``op`` (insert, update or delete) for each ``id`` that
+    differs, the columns that an update ``changed``, and the new ``content``. Nulls are equal."""
+    old, new = F.col("_old"), F.col("_new")
+    both = before.select("id", F.struct(*content).alias("_old")).join(after.select("id", F.struct(*content).alias("_new")), "id", "full")
+    differing = F.array_compact(F.array(*(F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in content)))
+    op = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(F.size(differing) > 0, "update")
+    changed = F.when(old.isNotNull() & new.isNotNull(), differing).otherwise(F.array().cast("array<string>"))
+    return both.select("id", op.alias("op"), changed.alias("changed"), "_new.*").where("op IS NOT NULL")
+
+
 #: Where an article came from, the most trusted first.
 ORIGINS = ("hot", "archive", "legacy")
 

@@ -99,6 +99,18 @@ def article_history(spark: SparkSession, tables: str) -> DataFrame:
     return lifecycle.article_history(hot_log(spark, tables))
 
 
+def hot_change_feed(
+    spark: SparkSession,
+    tables: str,
+    start: dt.datetime = dt.datetime(2024, 1, 28, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2024, 1, 29, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """What changed in the hot table from ``start`` to ``end``, for indexes and caches that follow it."""
+    log = hot_log(spark, tables)
+    content = [c for c in log.columns if c not in ("id", "write_seq", "processing_timestamp")]
+    return lifecycle.changes(lifecycle.hot_at(log, start), lifecycle.hot_at(log, end), content)
+
+
 def encode_json(spark: SparkSession, tables: str) -> DataFrame:
     """Current articles serialised back to the wire's JSON value."""
     return current(spark, tables).select("id", "key", encode_article_json().alias("value"))

@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from article_lake.functions import normalize_category_col, parse_tags_col
-from article_lake.operators import enrichment, ingest, lifecycle, serving
+from article_lake.operators import enrichment, ingest, lifecycle, serving, takedown
 from article_lake.plans.archive import archive
+from article_lake.plans.hot import hot_log, legacy
 from article_lake.plans.messages import messages
 from article_lake.policy import UTC, Enrichment, utc
 from article_lake.schemas import INGESTED
 from article_lake.session import run_folder
+from article_lake.sources import sinks
 from article_lake.sources.live_archive import LiveArchive
 from article_lake.sources.tables import read_table
 
@@ -112,3 +115,28 @@ def nightly_maintenance(
     for as_of in nights:
         run_night(spark, tables, archive_, f"{folder}/days", as_of)
     return spark.read.parquet(f"{folder}/days").select(F.col("published_day").cast("date"), *DAILY_COLUMNS)
+
+
+def takedown_articles(spark: SparkSession, tables: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Remove the articles in ``ids`` from all stores, with their versions and word-for-word copies.
+
+    What is left of each store is written below ``out``, the archive by day and category as before. Returns how
+    many rows each article lost in each ``store``, and whether it was ``requested`` itself.
+    """
+    out = out or run_folder(spark, "takedown")
+    own = F.col("description")
+    stores = {
+        "hot": (hot_log(spark, tables), own),
+        "archive": (archive(spark, tables), own),
+        "legacy": (legacy(spark, tables), F.coalesce("summary", "content")),
+    }
+    removed = []
+    for store, rows in takedown.mark_takedown(stores, ids).items():
+        left = rows.where(~F.col(takedown.REMOVED)).select(*stores[store][0].columns)
+        if store == "archive":
+            sinks.archive_append(left, f"{out}/{store}", batch="takedown")
+        else:
+            left.write.parquet(f"{out}/{store}")
+        removed.append(rows.where(takedown.REMOVED).select(F.lit(store).alias("store"), takedown.ARTICLE, takedown.REQUESTED))
+    lost = reduce(DataFrame.unionAll, removed).groupBy("store", F.col(takedown.ARTICLE).alias("id"))
+    return lost.agg(F.count(F.lit(1)).alias("removed"), F.max(takedown.REQUESTED).alias("requested"))

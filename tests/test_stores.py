@@ -139,3 +139,45 @@ def test_lookups_of_absent_ids_skip_the_files(spark, scratch):
 
     known = ids.first()[0]
     assert rows_read(known) > 0 and rows_read(known[:-6] + "abcdef") == 0
+
+
+def test_takedown_removes_versions_and_copies_from_every_store(spark, scratch):
+    def hot_row(seq, id_, description):
+        row = dict.fromkeys(HOT_LOG.fieldNames()) | {"write_seq": seq, "id": id_, "description": description}
+        return tuple(row[c] for c in HOT_LOG.fieldNames())
+
+    hot_rows = [hot_row(1, "A", "first"), hot_row(2, "a ", "second"), hot_row(3, "b", "third"), hot_row(4, "b", "own"), hot_row(5, "c", " "), hot_row(6, "d", None)]
+    archived = [article("k", id="a", description=" "), article("k", id=None, description="second"), article("k", id=None, description="second"), article("k", None, None, id="e", description="Second")]
+    old = [("f", None, "third"), ("g", "own", "third"), ("A", None, "third"), ("h", "", "third")]
+    spark.createDataFrame(hot_rows, HOT_LOG).write.parquet(f"{scratch}/hot_articles.parquet")
+    spark.createDataFrame(archived, ARCHIVE).write.parquet(f"{scratch}/archive_articles.parquet")
+    older = spark.createDataFrame(old, "id string, summary string, content string")
+    for name in ("title", "author", "url", "category", "language", "source"):
+        older = older.withColumn(name, F.lit(None).cast("string"))
+    older.withColumn("published_at", F.lit(None).cast("timestamp")).withColumn("tags", F.lit(None).cast("string")).write.parquet(f"{scratch}/legacy_articles.parquet")
+
+    ids = spark.createDataFrame([(" a",), ("A",), (None,), ("unknown",)], "id string")
+    report = maintenance.takedown_articles(spark, scratch, ids, f"{scratch}/out")
+    assert {tuple(r) for r in report.collect()} == {
+        ("hot", "a", 2, True), ("hot", "b", 1, False), ("archive", "a", 1, True), ("archive", None, 2, False),
+        ("legacy", "f", 1, False), ("legacy", "a", 1, True),
+    }
+    assert {r["write_seq"] for r in spark.read.parquet(f"{scratch}/out/hot").collect()} == {4, 5, 6}
+    assert [r["id"] for r in sinks.read_archive(spark, f"{scratch}/out/archive", ARCHIVE).collect()] == ["e"]
+    assert {r["id"] for r in spark.read.parquet(f"{scratch}/out/legacy").collect()} == {"g", "h"}
+
+
+def test_changes_lead_from_one_state_to_the_next(spark):
+    def write(seq, id_, hour, title, published=day(27)):
+        row = dict.fromkeys(HOT_LOG.fieldNames()) | {"write_seq": seq, "id": id_, "title": title, "published": published}
+        row["processing_timestamp"] = None if hour is None else day(27, hour) if hour < 24 else day(28, hour - 24)
+        return tuple(row[c] for c in HOT_LOG.fieldNames())
+
+    log = spark.createDataFrame([
+        write(1, "same", 1, "x"), write(2, "same", 25, "x"), write(3, "edited", None, "x"), write(4, "edited", 24, None),
+        write(5, "new", 30, "x"), write(6, "aged", 1, "x", day(21, 5)), write(7, "old", 25, "x", day(1)),
+    ], HOT_LOG)
+    found = lifecycle.changes(lifecycle.hot_at(log, day(28)), lifecycle.hot_at(log, day(29)), ["title", "published"])
+    assert {(r["id"], r["op"], tuple(r["changed"]), r["title"]) for r in found.collect()} == {
+        ("edited", "update", ("title",), None), ("new", "insert", (), "x"), ("aged", "delete", (), None),
+    }
