@@ -17,6 +17,7 @@ from article_lake.plans import messages, streams
 from article_lake.policy import Enrichment, Retention
 from article_lake.schemas import MESSAGE
 
+import pyarrow as pa
 import pytest
 
 
@@ -34,8 +35,7 @@ def plain_related(texts, k):
 
 
 def test_related_articles_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(related, "FIRST_TERMS", 2)
-    monkeypatch.setattr(related, "FIRST_ARTICLES", 3)
+    monkeypatch.setattr(related, "BLOCK", 40)
     pick = random.Random(5)
     words = [f"{a}{b}word" for a in "abcdefgh" for b in "stuvwxyz"]
     texts = {f"r{i:03}": " ".join(["everywhere", *pick.choices(words, weights=range(1, 65), k=pick.randint(1, 9))]) for i in range(150)}
@@ -121,3 +121,14 @@ def test_live_job_follows_its_settings(spark, tables):
             assert row[name] == (empty if name in ("topics", "sentiment") else whole[i][name])
     off = streams.live_job_from_settings(spark, tables, {"enrichment": {"enabled": False}}).drop("published").collect()
     assert len(off) == len(whole) and all(r["readability_score"] is None and all(r[n] == e for n, e in columns.items()) for r in off)
+
+
+def test_a_task_keeps_the_best_matches_only():
+    def block(*nodes):
+        return [{"node": n, "terms": [1, n], "weights": [w, 0.1]} for n, w in nodes]
+
+    low, high = block(*((n, n / 100) for n in range(10, 50))), block(*((n, n / 100) for n in range(50, 90)))
+    batches = [pa.RecordBatch.from_pylist([{"x": x, "y": y, "left": a, "right": b}]) for x, y, a, b in ((0, 0, low, low), (0, 1, low, high), (1, 1, high, high))]
+    rows = [r for out in related._closest(3)(iter(batches)) for r in out.to_pylist()]
+    found = {a: [r["b"] for r in rows if r["a"] == a] for a in range(10, 90)}
+    assert len(rows) == 80 * 3 and all(b == [n for n in (89, 88, 87, 86) if n != a][:3] for a, b in found.items())
