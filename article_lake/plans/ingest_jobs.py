@@ -72,6 +72,15 @@ def in_ranges(ranges: dict[int, tuple[int, int]]) -> Column:
     return cond
 
 
+def survivors(stored: DataFrame, touched: DataFrame, replayed: Column) -> DataFrame:
+    """The rows of the ``touched`` directories that are not ``replayed``.
+
+    They stay in the tasks that read them: only the list of directories is sent round, and the driver lists all
+    directories of an archive in any case.
+    """
+    return stored.where(~replayed).join(F.broadcast(touched), "_dir", "left_semi").drop("_dir")
+
+
 def replay_offsets(
     spark: SparkSession,
     tables: str,
@@ -89,21 +98,19 @@ def replay_offsets(
     sinks.require_table(spark, archive_path)
     checkpoint_root(spark)
     replay = ingested(messages(spark, tables).where(in_ranges(ranges)), as_of)
-    keys, dirs = ["partition", "offset"], [sinks.DAY, sinks.CATEGORY_DIR, sinks.BATCH]
+    keys, dirs = ["partition", "offset"], [sinks.BATCH, sinks.DAY, sinks.CATEGORY_DIR]
     place = F.struct(*dirs).alias("_dir")  # structs compare null-safely: a null day is a directory too
     stored = sinks.read_archive(spark, archive_path, INGESTED, keep_dirs=True).select("*", place)
     earlier = stored.where(in_ranges(ranges))
     touched = earlier.select("_dir").distinct()
-    survivors = stored.join(touched, "_dir", "left_semi").where(~in_ranges(ranges)).drop("_dir")
     labels = earlier.groupBy(*keys).agg(F.min(sinks.BATCH).alias(sinks.BATCH))
     labelled = sinks.partitioned_layout(replay).join(labels, keys, "left").withColumn(
         sinks.BATCH, F.coalesce(F.col(sinks.BATCH), F.lit("replay"))
     )
-    rows = labelled.unionByName(survivors).checkpoint(eager=True)
+    rows = labelled.unionByName(survivors(stored, touched, in_ranges(ranges))).checkpoint(eager=True)
     emptied = touched.join(rows.select(place).distinct(), "_dir", "left_anti").select("_dir.*").checkpoint(eager=True)
     (
-        rows.unionByName(emptied, allowMissingColumns=True)
-        .hint("rebalance", sinks.DAY, sinks.CATEGORY_DIR)
+        sinks.by_day(rows.unionByName(emptied, allowMissingColumns=True))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*dirs)

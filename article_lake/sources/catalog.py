@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from article_lake.sources.sinks import CATEGORY_DIR, DAY, MissingTable, partitioned_layout
+from article_lake.sources.sinks import CATEGORY_DIR, DAY, MissingTable, by_day, partitioned_layout
 
 
 def create_catalog_archive(articles: DataFrame, name: str, path: str | None = None) -> None:
     """Create the catalog table ``name`` from ``articles``, stored at ``path`` or else in the warehouse.
 
     It is an error if there is such a table."""
-    rows = partitioned_layout(articles).hint("rebalance", DAY, CATEGORY_DIR)
+    rows = by_day(partitioned_layout(articles))
     writer = rows.write.format("parquet").partitionBy(DAY, CATEGORY_DIR)
     (writer.option("path", path) if path else writer).saveAsTable(name)
 
@@ -35,7 +35,7 @@ def append_to_catalog(articles: DataFrame, name: str) -> None:
     spark = articles.sparkSession
     require_catalog_table(spark, name)
     rows = partitioned_layout(articles).select(*(f"`{c}`" for c in spark.table(name).columns))
-    rows.hint("rebalance", DAY, CATEGORY_DIR).write.insertInto(name)
+    by_day(rows).write.insertInto(name)
 
 
 def read_catalog_archive(spark: SparkSession, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writers for the archive, the last-batch snapshot, the hot table's log and exports.
 
 Every writer is idempotent for its batch label: writing the same batch again replaces its own
-rows (dynamic partition overwrite) instead of adding copies.
+rows instead of adding copies.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from article_lake.operators.ordering import dense_index
 from article_lake.schemas import HOT_ARRIVAL
 from article_lake.sources.tables import path_exists
 
-#: Directory levels of the archive. The category level holds the category as stored, except that empty
+#: Directory levels of the archive, below one folder for each batch. The category level holds the category as stored, except that empty
 #: text, which a directory cannot tell from null, has its own name, and that long text is cut to fit a
 #: file name. The ``category`` column itself stays in the files unchanged.
 DAY, CATEGORY_DIR, BATCH = "published_day", "category_dir", "ingest_batch"
@@ -38,11 +38,20 @@ def partitioned_layout(articles: DataFrame) -> DataFrame:
     return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, category)
 
 
+def by_day(laid_out: DataFrame) -> DataFrame:
+    """Deal rows to tasks by publication day, a day with very many rows to several.
+
+    When the write is committed, a day from a single task moves into place as one folder. With its categories in
+    different tasks, each would move by itself, one after the other.
+    """
+    return laid_out.hint("rebalance", DAY)
+
+
 def create_archive(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty archive table at ``path`` if there is none."""
     if not path_exists(spark, path):
         empty = spark.createDataFrame([], schema)
-        partitioned_layout(empty).withColumn(BATCH, F.lit("init")).write.partitionBy(DAY, CATEGORY_DIR, BATCH).parquet(path)
+        partitioned_layout(empty).withColumn(BATCH, F.lit("init")).write.partitionBy(BATCH, DAY, CATEGORY_DIR).parquet(path)
 
 
 def require_table(spark: SparkSession, path: str) -> None:
@@ -54,20 +63,12 @@ def require_table(spark: SparkSession, path: str) -> None:
 def archive_append(articles: DataFrame, path: str, batch: str, rows_per_file: int | None = None) -> None:
     """Append one batch to the archive, placed by publication day and category.
 
-    The batch label is the last directory level, so a repeated batch overwrites only its own
-    rows. Rows are rebalanced by their directory, splitting a hot day or category over several
-    tasks rather than funnelling it into one.
+    Each batch has a folder of its own, so a repeated batch overwrites only its own rows.
     """
-    laid_out = partitioned_layout(articles).withColumn(BATCH, F.lit(batch))
-    writer = (
-        laid_out.hint("rebalance", DAY, CATEGORY_DIR)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY, CATEGORY_DIR, BATCH)
-    )
+    writer = by_day(partitioned_layout(articles)).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path)
+    writer.partitionBy(DAY, CATEGORY_DIR).parquet(f"{path}/{BATCH}={batch}")
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType, keep_dirs: bool = False) -> DataFrame:
@@ -75,7 +76,7 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType, keep_dirs
     unless ``keep_dirs``. The explicit schema keeps every directory value as written."""
     full = T.StructType(
         schema.fields
-        + [T.StructField(DAY, T.DateType()), T.StructField(CATEGORY_DIR, T.StringType()), T.StructField(BATCH, T.StringType())]
+        + [T.StructField(BATCH, T.StringType()), T.StructField(DAY, T.DateType()), T.StructField(CATEGORY_DIR, T.StringType())]
     )
     rows = spark.read.schema(full).parquet(path)
     return rows if keep_dirs else rows.drop(CATEGORY_DIR, BATCH)
@@ -85,8 +86,8 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
     """Write ``articles`` by day and category with as few files as ``rows_per_file`` allows.
 
     Each row gets its position inside its directory from a skew-safe dense index; position
-    ``div rows_per_file`` names its file, and each file becomes one shuffle bucket. So every
-    directory of ``n`` rows gets exactly ``ceil(n / rows_per_file)`` files, and no task holds
+    ``div rows_per_file`` names its file, and files of one day with the same name share a shuffle bucket.
+    So every directory of ``n`` rows gets exactly ``ceil(n / rows_per_file)`` files, and no bucket has
     more than one file's worth of a directory. All rows get one batch label, so the live job can go
     on appending to the result.
     """
@@ -95,12 +96,12 @@ def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:
     indexed = dense_index(laid_out, order, group=(DAY, CATEGORY_DIR), name="_index")
     indexed = indexed.withColumn("_file", F.floor(F.col("_index") / rows_per_file))
     (
-        indexed.repartition(DAY, CATEGORY_DIR, "_file")
+        indexed.repartition(DAY, "_file")
         .drop("_index", "_file")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .options(**LOOKUP_BY_ID)
-        .partitionBy(DAY, CATEGORY_DIR, BATCH)
+        .partitionBy(BATCH, DAY, CATEGORY_DIR)
         .parquet(path)
     )
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from article_lake.operators import lifecycle
-from article_lake.plans import archive, maintenance, messages
+from article_lake.plans import archive, ingest_jobs, maintenance, messages
 from article_lake.schemas import ARCHIVE, HOT_LOG, INGESTED
 from article_lake.sources import catalog, sinks
 from article_lake.sources.live_archive import LiveArchive
@@ -181,3 +181,25 @@ def test_changes_lead_from_one_state_to_the_next(spark):
     assert {(r["id"], r["op"], tuple(r["changed"]), r["title"]) for r in found.collect()} == {
         ("edited", "update", ("title",), None), ("new", "insert", (), "x"), ("aged", "delete", (), None),
     }
+
+
+def test_a_repeated_batch_leaves_none_of_its_earlier_rows(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    sinks.create_archive(spark, path, ARCHIVE)
+    other, first, again = (spark.createDataFrame(rows, ARCHIVE) for rows in ([article("o", day(2))], [article("a"), article("b", day(2)), article("c", None, None)], [article("a")]))
+    for rows, batch in ((other, "1"), (first, "2"), (again, "2")):
+        sinks.archive_append(rows, path, batch)
+    assert spark_rows(sinks.read_archive(spark, path, ARCHIVE).drop("published_day")) == spark_rows(other.unionAll(again))
+
+
+def test_replay_leaves_other_rows_in_their_tasks(spark):
+    stored = spark.range(100, numPartitions=4).select("id", F.struct(F.when(F.col("id") % 10 > 0, F.col("id") % 10).alias("d")).alias("_dir"))
+    touched = stored.where("id IN (10, 11)").select("_dir")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = ingest_jobs.survivors(stored, touched, F.col("id") < 50)
+        assert {r[0] for r in left.collect()} == {n for n in range(50, 100) if n % 10 in (0, 1)}
+        assert left.rdd.getNumPartitions() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
