@@ -24,6 +24,11 @@ DAY, CATEGORY_DIR, BATCH = "published_day", "category_dir", "ingest_batch"
 EMPTY_CATEGORY, CATEGORY_CHARS, COMPACTED = "(empty)", 50, "compacted"
 
 
+#: The outermost day folders. Times in milliseconds that are read as seconds give days beyond the year 9999, nearly
+#: every one with a day of its own. All days further out share these folders.
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
+
+
 #: Lookups by id skip the parts of a file whose Bloom filter does not know the id.
 LOOKUP_BY_ID = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
@@ -33,9 +38,13 @@ class MissingTable(RuntimeError):
 
 
 def partitioned_layout(articles: DataFrame) -> DataFrame:
-    """Add the directory columns that place a row by publication day and category."""
+    """Add the directory columns that place a row by publication day and category. Days outside the years 1 to 9999
+    go to the outermost day folder."""
+    day = F.to_date("published")
+    first, last = (F.lit(d).cast("date") for d in (FIRST_DAY, LAST_DAY))
+    folder = F.when(day > last, last).when(day < first, first).otherwise(day)
     category = F.when(F.col("category") == "", F.lit(EMPTY_CATEGORY)).otherwise(F.left("category", F.lit(CATEGORY_CHARS)))
-    return articles.withColumn(DAY, F.to_date("published")).withColumn(CATEGORY_DIR, category)
+    return articles.withColumn(DAY, folder).withColumn(CATEGORY_DIR, category)
 
 
 def by_day(laid_out: DataFrame) -> DataFrame:
@@ -72,14 +81,21 @@ def archive_append(articles: DataFrame, path: str, batch: str, rows_per_file: in
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType, keep_dirs: bool = False) -> DataFrame:
-    """The archive's rows with ``published_day``; the other directory columns are dropped
-    unless ``keep_dirs``. The explicit schema keeps every directory value as written."""
+    """The archive's rows with ``published_day``, or with the directory columns as written if ``keep_dirs``.
+
+    The explicit schema keeps every directory value as written. Only the outermost day folders hold several days:
+    there the day comes from the row, while filters on the day still skip all other folders.
+    """
     full = T.StructType(
         schema.fields
         + [T.StructField(BATCH, T.StringType()), T.StructField(DAY, T.DateType()), T.StructField(CATEGORY_DIR, T.StringType())]
     )
     rows = spark.read.schema(full).parquet(path)
-    return rows if keep_dirs else rows.drop(CATEGORY_DIR, BATCH)
+    if keep_dirs:
+        return rows
+    rows = rows.drop(CATEGORY_DIR, BATCH)
+    outermost = F.col(DAY).isin(*(F.lit(d).cast("date") for d in (FIRST_DAY, LAST_DAY)))
+    return rows.where(F.col(DAY).isNull() | ~outermost).unionAll(rows.where(outermost).withColumn(DAY, F.to_date("published")))
 
 
 def write_compacted(articles: DataFrame, path: str, rows_per_file: int) -> None:

@@ -203,3 +203,14 @@ def test_replay_leaves_other_rows_in_their_tasks(spark):
         assert left.rdd.getNumPartitions() == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_days_beyond_the_calendar_share_a_folder(spark, scratch):
+    # Made-up articles: two times in milliseconds were read as seconds, one lies before the year 1.
+    path, seconds = os.path.join(scratch, "archive"), [1704088689000, 1703937551000, -63000000000, 1704067200, None]
+    rows = spark.createDataFrame([article("a", None)], ARCHIVE).drop("published").crossJoin(spark.createDataFrame([(n,) for n in seconds], "n long"))
+    sinks.archive_append(rows.withColumn("published", F.timestamp_seconds("n")).select(*ARCHIVE.fieldNames()), path, "1")
+    assert len([d for d in os.listdir(f"{path}/ingest_batch=1") if d.startswith("published_day=")]) == 4
+    stored = sinks.read_archive(spark, path, ARCHIVE)
+    assert stored.count() == 5 and stored.where(~F.col("published_day").eqNullSafe(F.to_date("published"))).count() == 0
+    assert stored.where("published_day = DATE'2024-01-01'").count() == 1
