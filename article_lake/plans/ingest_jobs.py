@@ -109,13 +109,9 @@ def replay_offsets(
     )
     rows = labelled.unionByName(survivors(stored, touched, in_ranges(ranges))).checkpoint(eager=True)
     emptied = touched.join(rows.select(place).distinct(), "_dir", "left_anti").select("_dir.*").checkpoint(eager=True)
-    (
-        sinks.by_day(rows.unionByName(emptied, allowMissingColumns=True))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*dirs)
-        .parquet(archive_path)
-    )
+    placed = sinks.by_day(rows.unionByName(emptied, allowMissingColumns=True))
+    with sinks.days_spread(spark):
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dirs).parquet(archive_path)
     return read_ingested(spark, archive_path).where(in_ranges(ranges))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from article_lake.sources.sinks import CATEGORY_DIR, DAY, MissingTable, by_day, partitioned_layout
+from article_lake.sources.sinks import CATEGORY_DIR, DAY, MissingTable, by_day, days_spread, partitioned_layout
 
 
 def create_catalog_archive(articles: DataFrame, name: str, path: str | None = None) -> None:
@@ -17,7 +17,8 @@ def create_catalog_archive(articles: DataFrame, name: str, path: str | None = No
     It is an error if there is such a table."""
     rows = by_day(partitioned_layout(articles))
     writer = rows.write.format("parquet").partitionBy(DAY, CATEGORY_DIR)
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+    with days_spread(articles.sparkSession):
+        (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def require_catalog_table(spark: SparkSession, name: str) -> None:
@@ -35,7 +36,8 @@ def append_to_catalog(articles: DataFrame, name: str) -> None:
     spark = articles.sparkSession
     require_catalog_table(spark, name)
     rows = partitioned_layout(articles).select(*(f"`{c}`" for c in spark.table(name).columns))
-    by_day(rows).write.insertInto(name)
+    with days_spread(spark):
+        by_day(rows).write.insertInto(name)
 
 
 def read_catalog_archive(spark: SparkSession, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from article_lake.sources.sinks import CATEGORY_DIR, DAY, by_day, partitioned_layout, read_archive, write_compacted
+from article_lake.sources.sinks import CATEGORY_DIR, DAY, by_day, days_spread, partitioned_layout, read_archive, write_compacted
 from article_lake.sources.tables import complete_folders
 
 
@@ -44,7 +44,8 @@ class LiveArchive:
         """Add a batch, by publication day and category. A batch that is there already stays as it is."""
         if batch not in self._held(self._generation()) | set(self._batches()):
             laid_out = by_day(partitioned_layout(rows.select(*self.schema.fieldNames())))
-            laid_out.write.mode("overwrite").partitionBy(DAY, CATEGORY_DIR).parquet(f"{self.path}/batches/{batch}")
+            with days_spread(self.spark):
+                laid_out.write.mode("overwrite").partitionBy(DAY, CATEGORY_DIR).parquet(f"{self.path}/batches/{batch}")
 
     def _read(self, generation: int, batches: list[str]) -> DataFrame:
         folders = [f"{self.path}/batches/{b}" for b in batches]

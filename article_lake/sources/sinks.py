@@ -6,6 +6,9 @@ rows instead of adding copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +59,22 @@ def by_day(laid_out: DataFrame) -> DataFrame:
     return laid_out.hint("rebalance", DAY)
 
 
+@contextmanager
+def days_spread(spark: SparkSession) -> Iterator[None]:
+    """While rows dealt by :func:`by_day` are written, keep small shuffle partitions apart.
+
+    Every folder takes time, however few rows it gets. Spark would join partitions by their size, and one task would
+    get thousands of days with few rows.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def create_archive(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty archive table at ``path`` if there is none."""
     if not path_exists(spark, path):
@@ -77,7 +96,8 @@ def archive_append(articles: DataFrame, path: str, batch: str, rows_per_file: in
     writer = by_day(partitioned_layout(articles)).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy(DAY, CATEGORY_DIR).parquet(f"{path}/{BATCH}={batch}")
+    with days_spread(articles.sparkSession):
+        writer.partitionBy(DAY, CATEGORY_DIR).parquet(f"{path}/{BATCH}={batch}")
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType, keep_dirs: bool = False) -> DataFrame:

@@ -214,3 +214,12 @@ def test_days_beyond_the_calendar_share_a_folder(spark, scratch):
     stored = sinks.read_archive(spark, path, ARCHIVE)
     assert stored.count() == 5 and stored.where(~F.col("published_day").eqNullSafe(F.to_date("published"))).count() == 0
     assert stored.where("published_day = DATE'2024-01-01'").count() == 1
+
+
+def test_many_days_with_few_rows_are_written_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    rows = spark.createDataFrame([article("a", day(n)) for n in range(1, 31)], ARCHIVE)
+    sinks.archive_append(rows, os.path.join(scratch, "archive"), "1")
+    tasks = {f.split("-")[1] for _, _, files in os.walk(scratch) for f in files if f.startswith("part-")}
+    assert len(tasks) > 1 and spark.conf.get(setting) == before
