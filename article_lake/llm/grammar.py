@@ -15,7 +15,6 @@ import numpy as np
 MIN_USES = 4
 #: Rounds end when one shortens the sequence by less than this share.
 MIN_GAIN = 0.02
-_BUCKETS = 1 << 20
 
 
 @dataclass
@@ -32,17 +31,29 @@ class Grammar:
     sequence: np.ndarray
 
 
-def _frequent_pairs(key: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_places(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of at most ``bits`` bits in order, and the place of each. Sorting numbers that end in their place
+    takes a fraction of the time of sorting places."""
+    room = len(key).bit_length()
+    if bits + room > 64:
+        order = np.argsort(key, kind="stable")
+        return key[order], order
+    both = np.sort((key << np.uint64(room)) | np.arange(len(key), dtype=np.uint64))
+    return both >> np.uint64(room), (both & np.uint64((1 << room) - 1)).astype(np.int64)
+
+
+def _frequent_pairs(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that occur often enough, and for each position its pair's rank by count (-1: none)."""
-    rank = np.full(len(key), -1, np.int64)
-    at = np.flatnonzero(np.bincount(bucket, minlength=_BUCKETS)[bucket] >= MIN_USES)
-    pairs, inverse, counts = np.unique(key[at], return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    order = order[counts[order] >= MIN_USES]
-    ranks = np.full(len(pairs), -1, np.int64)
+    ordered, places = _sorted_places(key, bits)
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    counts = np.diff(first, append=len(ordered))
+    often = np.flatnonzero(counts >= MIN_USES)
+    order = often[np.argsort(-counts[often], kind="stable")]
+    ranks = np.full(len(first), -1, np.int32)
     ranks[order] = np.arange(len(order))
-    rank[at] = ranks[inverse]
-    return pairs[order], rank
+    rank = np.empty(len(key), np.int32)
+    rank[places] = np.repeat(ranks, counts)
+    return ordered[first[order]], rank
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -54,10 +65,8 @@ def compress(ids: np.ndarray) -> Grammar:
     lefts, rights = [], []
     while len(seq) > 1:
         a, b = seq[:-1], seq[1:]
-        pairs, rank = _frequent_pairs(
-            (a.astype(np.uint64) << np.uint64(32)) | b,
-            ((a * np.uint32(0x9E3779B1)) ^ (b * np.uint32(0x85EBCA6B))) >> np.uint32(12),
-        )
+        width = len(size).bit_length()
+        pairs, rank = _frequent_pairs((a.astype(np.uint64) << np.uint64(width)) | b, 2 * width)
         order = np.where(rank < 0, len(pairs), rank)
         wins = rank >= 0
         wins[1:] &= order[1:] < order[:-1]
@@ -70,8 +79,8 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         symbol = np.cumsum(paying) - 1 + len(size)
         pairs = pairs[paying]
-        lefts.append((pairs >> np.uint64(32)).astype(np.uint32))
-        rights.append(pairs.astype(np.uint32))
+        lefts.append((pairs >> np.uint64(width)).astype(np.uint32))
+        rights.append((pairs & np.uint64((1 << width) - 1)).astype(np.uint32))
         size = np.concatenate([size, size[lefts[-1]] + size[rights[-1]]])
         shorter = seq.copy()
         shorter[at] = symbol[rank[at]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,8 @@ WORD_MEMORY = 400_000
 JOINED_WORDS = 500
 #: Characters of text looked up together, which bounds the words held at once.
 GROUP_CHARS = 2_000_000
+#: Letters that are one letter in lower case too, so that marks behind them stay apart.
+LATIN = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
 
 
 def default_path(name: str) -> str:
@@ -38,7 +41,8 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         with open(path, encoding="utf-8") as f:
-            splitter = json.load(f).get("pre_tokenizer") or {}
+            settings = json.load(f)
+        splitter = settings.get("pre_tokenizer") or {}
         steps = splitter.get("pretokenizers", [splitter])
         first = steps[0]
         self.drops_space = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
@@ -51,6 +55,11 @@ class WordTokenizer:
         self.edge = np.zeros(self.library.get_vocab_size() + 1, bool)
         self.edge[[i for name, i in names.items() if (name.endswith(suffix) if suffix else name[0] in "\u0120\u010a")]] = True
         self.suffix = suffix
+        self.added = [token["content"] for token in settings.get("added_tokens") or []]
+        apart = all(not set(string.punctuation).isdisjoint(token) for token in self.added)
+        #: Marks that can be cut off the end of a word: neither an apostrophe nor part of an added token.
+        self.marks = "".join(set(string.punctuation).difference("'", *self.added)) if apart else ""
+        self.lowers = '"Lowercase"' in json.dumps(settings.get("normalizer"))
         self.newline = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -73,12 +82,40 @@ class WordTokenizer:
             out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
         return out
 
+    def _lowered(self, text: str) -> str:
+        """``text`` with A-Z in lower case where that changes no ids, so that fewer words are distinct."""
+        lower = text.lower() if text.isascii() else text.encode().lower().decode()
+        return text if any(token.lower() in lower for token in self.added) else lower
+
+    def _learn_marked(self, words: list[str]) -> None:
+        """Words of letters, with or without marks behind them, take the ids of the letters, then those of the marks."""
+        plain, marked, others = set(), [], set()
+        for word in words:
+            stem = word.rstrip(self.marks) if self.marks else word
+            if not stem.isalpha() or not self.suffix:
+                others.add(word)
+            elif len(stem) == len(word):
+                plain.add(word)
+            elif stem[-1] in LATIN:
+                marked.append((word, stem, word[len(stem) :]))
+            else:
+                others.add(word)
+        for _, stem, marks in marked:
+            if stem not in self.known:
+                if stem in self.earlier:
+                    self.known[stem] = self.earlier[stem]
+                else:
+                    plain.add(stem)
+            if marks not in self.known:
+                others.add(marks)
+        for some, ids in ((list(plain), self._joined_ids), (list(others), self._ids)):
+            self.known.update(zip(some, ids(some)))
+        for word, stem, marks in marked:
+            self.known[word] = self.known[stem] + self.known[marks]
+
     def _learn(self, words: list[str]) -> None:
         if self.drops_space:
-            plain = [word for word in words if self.suffix and word.isalpha()]
-            self.known.update(zip(plain, self._joined_ids(plain)))
-            others = [word for word in words if word not in self.known]
-            self.known.update(zip(others, self._ids(others)))
+            self._learn_marked(words)
             return
         plain = []
         for word in words:
@@ -91,7 +128,7 @@ class WordTokenizer:
 
     def _group(self, texts: list[str]) -> list[bytes]:
         if self.drops_space:
-            words = [text.replace("\n", " ").split(" ") for text in texts]
+            words = [(self._lowered(text) if self.lowers else text).replace("\n", " ").split(" ") for text in texts]
         else:  # a newline in front stands for the start of the text; its id is cut off again
             words = [("\n" + text.replace("\n", " \n")).split(" ") for text in texts]
         if len(self.known) > WORD_MEMORY // 2:
