@@ -20,12 +20,14 @@ from article_lake.session import checkpoint_root
 
 #: Neighbours that each node keeps, and that a search keeps in view.
 DEGREE = 20
-BEAM = 96
+BEAM = 256
 #: Random projections for the first lists, and nodes compared along each.
 PROJECTIONS = 8
-STRETCH = 512
-#: The descent ends when a round replaces less than this share of all neighbours.
-LEAST_CHANGE = 0.01
+STRETCH = 2048
+#: Descent and search end when a round replaces less than this share of all entries in the lists.
+LEAST_CHANGE = 0.02
+#: Lists that one task works on at least, however many partitions the session's shuffles have.
+LISTS_PER_TASK = 2000
 
 #: Groups unpacked together.
 GROUPS_AT_ONCE = 1000
@@ -104,32 +106,36 @@ def _closest(ids: np.ndarray, close: np.ndarray, least: np.ndarray, most: int) -
     return row, ids[top[row, column]], score[row, column]
 
 
-def _along_projection(nodes: DataFrame, seed: int) -> DataFrame:
-    """Neighbours among the nodes that lie next to each other along one random direction."""
+def _along_projections(nodes: DataFrame, tasks: int) -> DataFrame:
+    """Neighbours among the nodes that lie next to each other along one of PROJECTIONS random directions."""
 
-    def place(code: Column) -> Column:
-        @F.arrow_udf("double")
-        def project(rows: pa.Array) -> pa.Array:
-            unit = _matrix(rows)
-            return pa.array((unit @ np.random.default_rng(seed).normal(size=unit.shape[1])).astype(np.float64))
-
-        return project(code)
+    @F.arrow_udf("array<double>")
+    def places(rows: pa.Array) -> pa.Array:
+        unit = _matrix(rows)
+        along = unit @ np.random.default_rng(0).normal(size=(unit.shape[1], PROJECTIONS))
+        return pa.FixedSizeListArray.from_arrays(pa.array(along.astype(np.float64).ravel()), PROJECTIONS).cast(pa.list_(pa.float64()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, unit = batch["node"].to_numpy(), _matrix(batch["code"])
-            found = []
-            for at in range(0, len(ids), STRETCH):
-                part = slice(at, at + STRETCH)
-                row, node, score = _closest(ids[part], unit[part] @ unit[part].T, np.full(len(ids[part]), -1.5), DEGREE)
-                found.append((at + row, node, score))
+            ids, unit, found = batch["node"].to_numpy(), _matrix(batch["code"]), []
+            turns = np.flatnonzero(np.diff(batch["direction"].to_numpy())) + 1
+            for first, last in zip([0, *turns], [*turns, len(ids)]):
+                for at in range(first, last, STRETCH):
+                    part = slice(at, min(at + STRETCH, last))
+                    row, node, score = _closest(ids[part], unit[part] @ unit[part].T, np.full(len(ids[part]), -1.5), DEGREE)
+                    found.append((at + row, node, score))
             yield from _news(ids, found)
 
-    placed = nodes.select("node", "code").withColumn("place", place(F.col("code")))
-    return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, f"node long, near {_NEAR}")
+    placed = nodes.select("node", "code", F.posexplode(places("code")).alias("direction", "place"))
+    ordered = placed.repartitionByRange("direction", "place").coalesce(tasks).sortWithinPartitions("direction", "place")
+    return ordered.mapInArrow(compare, f"node long, near {_NEAR}")
+
+
+def _tasks(lists: int) -> int:
+    return -(-lists // LISTS_PER_TASK) or 1
 
 
-def _merged(lists: DataFrame, news: DataFrame, most: int) -> DataFrame:
+def _merged(lists: DataFrame, news: DataFrame, most: int, tasks: int) -> DataFrame:
     """``lists`` (``node``, ``code``, ``near``) with ``news`` (``node``, ``near``) worked in. Only entries that are
     new stay fresh."""
 
@@ -144,20 +150,21 @@ def _merged(lists: DataFrame, news: DataFrame, most: int) -> DataFrame:
     known = lists.withColumn("near", F.transform("near", lambda e: e.withField("fresh", F.lit(False))))
     every = known.unionByName(news, allowMissingColumns=True).groupBy("node")
     joined = every.agg(F.first("code", ignorenulls=True).alias("code"), F.flatten(F.collect_list("near")).alias("near"))
-    return joined.mapInArrow(shorten, f"node long, code binary, near {_NEAR}").checkpoint(eager=True)
+    return joined.coalesce(tasks).mapInArrow(shorten, f"node long, code binary, near {_NEAR}").checkpoint(eager=True)
 
 
-def _groups(graph: DataFrame) -> DataFrame:
+def _groups(graph: DataFrame, tasks: int) -> DataFrame:
     """Each node ``at`` with its ``members``: nodes linked with it either way. Of the links to one node the
     closest 2 * DEGREE count, so that a node near to very many others is in no more groups than that."""
     links = graph.select("node", F.explode("near").alias("e")).select("node", F.col("e.node").alias("to"), "e.score", "e.fresh")
     rank = F.row_number().over(W.partitionBy("to").orderBy(F.desc("score"), "node"))
-    links = links.withColumn("rank", rank).where(F.col("rank") <= 2 * DEGREE)
-    ends = links.select(F.col("node").alias("at"), F.col("to").alias("node"), "fresh").unionAll(links.select(F.col("to").alias("at"), "node", "fresh"))
+    links = links.withColumn("rank", rank).where(F.col("rank") <= 2 * DEGREE).coalesce(tasks)
+    both = F.array(F.struct(F.col("node").alias("at"), F.col("to").alias("node")), F.struct(F.col("to").alias("at"), "node"))
+    ends = links.select(F.explode(both).alias("ends"), "fresh").select("ends.*", "fresh")
     # A full list takes only what beats its last entry.
     least = F.when(F.size("near") >= DEGREE, F.element_at("near", -1)["score"]).otherwise(F.lit(-1.5)).cast("float")
-    members = ends.join(graph.select("node", "code", least.alias("least")), "node")
-    return members.groupBy("at").agg(F.collect_list(F.struct("node", "code", "least", "fresh")).alias("members"))
+    members = ends.join(graph.select("node", "code", least.alias("least")), "node").coalesce(tasks)
+    return members.groupBy("at").agg(F.collect_list(F.struct("node", "code", "least", "fresh")).alias("members")).coalesce(tasks)
 
 
 def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,17 +190,19 @@ def _compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def neighbour_graph(codes: DataFrame) -> DataFrame:
     """Each ``node`` with its ``code`` and ``near``, the list of its nearest others, by NN-descent."""
-    news = _along_projection(codes, 0)
-    for seed in range(1, PROJECTIONS):
-        news = news.unionAll(_along_projection(codes, seed))
-    graph = _merged(codes.withColumn("near", F.array().cast(_NEAR)), news, DEGREE)
-    count = graph.count()
+    count = codes.count()
+    tasks = _tasks(count)
+    graph = _merged(codes.withColumn("near", F.array().cast(_NEAR)), _along_projections(codes, tasks), DEGREE, tasks)
     while True:
-        graph = _merged(graph, _groups(graph).mapInArrow(_compare_members, f"node long, near {_NEAR}"), DEGREE)
-        if (graph.agg(F.sum(_fresh())).first()[0] or 0) <= LEAST_CHANGE * DEGREE * count:
+        graph = _merged(graph, _groups(graph, tasks).mapInArrow(_compare_members, f"node long, near {_NEAR}"), DEGREE, tasks)
+        if _changed(graph) <= LEAST_CHANGE * DEGREE * count:
             return graph
 
 
+def _changed(lists: DataFrame) -> int:
+    return lists.agg(F.sum(_fresh())).first()[0] or 0
+
+
 def _fresh() -> Column:
     return F.size(F.filter("near", lambda e: e["fresh"]))
 
@@ -215,16 +224,20 @@ def search(starts: DataFrame, graph: DataFrame) -> DataFrame:
     """The best nodes found for each ``node`` of ``starts``, itself included: ``at``, ``node``.
 
     A query begins with its own list. Every round looks at the neighbours of the best BEAM nodes not looked at
-    yet, until there are none.
+    yet, until hardly any list changes.
     """
-    links = _groups(graph).select(F.col("at").alias("via"), F.transform("members", lambda m: F.struct(m["node"].alias("node"), m["code"].alias("code"))).alias("members")).checkpoint(eager=True)
+    member = F.transform("members", lambda m: F.struct(m["node"].alias("node"), m["code"].alias("code")))
+    every = _tasks(graph.count())
+    links = _groups(graph, every).select(F.col("at").alias("via"), member.alias("members")).checkpoint(eager=True)
     all_fresh = F.transform("near", lambda e: e.withField("fresh", F.lit(True)))
-    seen = graph.join(starts, "node", "left_semi").withColumn("near", all_fresh).checkpoint(eager=True)
+    seen = graph.join(starts, "node", "left_semi").withColumn("near", all_fresh).coalesce(every).checkpoint(eager=True)
+    count = seen.count()
+    tasks = _tasks(count * BEAM // DEGREE)
     least = F.when(F.size("near") >= BEAM, F.element_at("near", -1)["score"]).otherwise(F.lit(-1.5)).cast("float").alias("least")
-    while not seen.where(_fresh() > 0).isEmpty():
+    while _changed(seen) > LEAST_CHANGE * BEAM * count:
         ahead = seen.select("node", "code", least, F.explode(F.filter("near", lambda e: e["fresh"])["node"]).alias("via"))
-        news = ahead.join(links, "via").select("node", "code", "least", "members").mapInArrow(_compare_with_query, f"node long, near {_NEAR}")
-        seen = _merged(seen, news, BEAM)
+        pairs = ahead.join(links, "via").select("node", "code", "least", "members").coalesce(tasks)
+        seen = _merged(seen, pairs.mapInArrow(_compare_with_query, f"node long, near {_NEAR}"), BEAM, tasks)
     return seen.select(F.col("node").alias("at"), F.explode(F.array_append(F.col("near")["node"], F.col("node"))).alias("node"))
 
 
@@ -234,12 +247,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     candidates. Vectors that are null, zero or hold a null or non-finite number take no part."""
     checkpoint_root(vectors.sparkSession)
     rows = _usable(vectors).checkpoint(eager=True)
+    tasks = _tasks(rows.count())
     # Of equal vectors, a result can only show the first k besides the query itself.
     order = F.row_number().over(W.partitionBy("embedding").orderBy("vec_id"))
     first = rows.withColumn("order", order).where(F.col("order") <= k + 1)
-    nodes = first.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")).checkpoint(eager=True)
+    nodes = first.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")).coalesce(tasks).checkpoint(eager=True)
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
-    asked = asked.join(nodes.select("embedding", "node"), "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("at")).checkpoint(eager=True)
+    asked = asked.join(nodes.select("embedding", "node"), "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("at")).coalesce(tasks).checkpoint(eager=True)
     codes = nodes.select("node", _rounded(F.col("embedding")).alias("code")).checkpoint(eager=True)
     found = search(asked.select(F.col("at").alias("node")).distinct(), neighbour_graph(codes))
 
@@ -248,7 +262,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.array(np.einsum("ij,ij->i", _unit(a), _unit(b)) if len(a) else [], pa.float64())
 
     own = nodes.select(F.col("node").alias("at"), F.col("embedding").alias("own"))
-    scored = found.join(own, "at").join(nodes, "node").select("at", "members", cosine("own", "embedding").alias("score"))
+    scored = found.join(own, "at").join(nodes, "node").coalesce(tasks).select("at", "members", cosine("own", "embedding").alias("score"))
     listed = asked.join(scored, "at").select("query_id", F.explode("members").alias("vec_id"), "score").where("vec_id != query_id")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return listed.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

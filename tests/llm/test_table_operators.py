@@ -162,6 +162,30 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.where("false"), table, 5).count() == 0
 
 
+def test_a_small_graph_takes_few_tasks_whatever_the_session_shuffles_into(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 64)  # far fewer than the nodes, so the descent has to find the rest
+    unit = np.random.default_rng(5).normal(size=(3000, 8))
+    codes = np.round(unit / np.abs(unit).max(axis=1, keepdims=True) * 127).astype(np.int8)
+    nodes = spark.createDataFrame([(i, bytearray(c.tobytes())) for i, c in enumerate(codes)], "node long, code binary")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        neighbours.checkpoint_root(spark)
+        graph = neighbours.neighbour_graph(nodes)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert graph.rdd.getNumPartitions() == 2
+    unit = codes / np.linalg.norm(codes.astype(float), axis=1, keepdims=True)
+    close = unit @ unit.T
+    np.fill_diagonal(close, -2)
+    best = np.argsort(-close, axis=1)[:, :5]
+    near = {r["node"]: {e["node"] for e in r["near"]} for r in graph.collect()}
+    assert sum(len(near[i] & set(row.tolist())) for i, row in enumerate(best)) >= 0.95 * best.size
+
+
 def test_members_of_a_group_learn_of_all_better_neighbours():
     codes = np.random.default_rng(4).integers(1, 127, (12, 8)).astype(np.int8)
     members = [{"node": i, "code": c.tobytes(), "least": -1.5, "fresh": True} for i, c in enumerate(codes)]
