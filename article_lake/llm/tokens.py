@@ -10,7 +10,9 @@ from functools import lru_cache
 import numpy as np
 
 #: Distinct words whose ids a worker keeps. Beyond half of it, the words not met since the last such turn go.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 800_000
+#: Runs of marks behind words whose ids a worker keeps.
+ENDING_MEMORY = 10_000
 #: Words that go to the library as one text.
 JOINED_WORDS = 500
 #: Characters of text looked up together, which bounds the words held at once.
@@ -49,6 +51,7 @@ class WordTokenizer:
         self.leads_space = first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space")
         self.known: dict[str, bytes | None] = {}
         self.earlier: dict[str, bytes | None] = {}
+        self.endings: dict[str, bytes] = {}
         names = self.library.get_vocab(with_added_tokens=False)
         suffix = getattr(self.library.model, "end_of_word_suffix", None)
         #: For each id, whether it ends a word, or begins one with a space or newline (the bytes' letters).
@@ -117,14 +120,31 @@ class WordTokenizer:
         if self.drops_space:
             self._learn_marked(words)
             return
-        plain = []
+        plain, marked = set(), []
         for word in words:
+            stem = word.rstrip(self.marks) if self.marks else word
+            if len(stem) < len(word) and stem[-1:] in LATIN and stem.isalpha():
+                # Marks behind letters are split off, so the letters are encoded once whatever follows them.
+                marked.append((word, stem, word[len(stem) :]))
+                if stem not in self.known:
+                    if stem in self.earlier:
+                        self.known[stem] = self.earlier[stem]
+                    else:
+                        plain.add(stem)
+                continue
             body = word[1:] if word[:1] == "\n" else word
             if not body or body[0].isspace() or body[-1].isspace():
                 self.known[word] = None  # runs of white space are not cut
             else:
-                plain.append(word)
-        self.known.update(zip(plain, self._joined_ids([w if w[0] == "\n" else " " + w for w in plain])))
+                plain.add(word)
+        some = list(plain)
+        self.known.update(zip(some, self._joined_ids([w if w[0] == "\n" else " " + w for w in some])))
+        if len(self.endings) > ENDING_MEMORY:
+            self.endings = {}
+        some = list({marks for _, _, marks in marked} - self.endings.keys())
+        self.endings.update(zip(some, self._ids(some)))
+        for word, stem, marks in marked:
+            self.known[word] = self.known[stem] + self.endings[marks]
 
     def _group(self, texts: list[str]) -> list[bytes]:
         if self.drops_space:
